@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def _col(c) -> Column:
@@ -20,7 +21,7 @@ def _col(c) -> Column:
 
 def epoch_seconds(ts) -> Column:
     """Seconds since 1970-01-01 00:00 of a wall-clock timestamp, as a double."""
-    return (_col(ts) - _EPOCH).cast("decimal(20,6)").cast("double")
+    return (_col(ts) - _epoch()).cast("decimal(20,6)").cast("double")
 
 
 def epoch_days(ts) -> Column:
