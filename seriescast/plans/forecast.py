@@ -180,14 +180,17 @@ def forecast_loads(spark: SparkSession, folder: str) -> DataFrame:
     return forecast_measures(load_clean_series(spark, folder)).drop("split")
 
 
-def anomaly_flags(clean: DataFrame, channel: str = "OT", width: float = 0.99, spec: ModelSpec = AUTO) -> DataFrame:
-    """Rows whose value falls outside the ``width`` band of the model fitted to all its series' values."""
-    rows = clean.where(F.col(channel).isNotNull()).select(KEY, "ds", F.col(channel).alias("value"))
-    model = additive.fit_additive(rows.withColumnRenamed("value", "y"), [KEY], "ds", "y", spec)
+def anomaly_flags(clean: DataFrame, channel: str = "OT", width: float = 0.99, spec: ModelSpec = AUTO, carry=()) -> DataFrame:
+    """Rows whose value falls outside the ``width`` band of the model fitted to all its series' values.
+
+    ``carry`` names further clean-series columns to keep on each row.
+    """
+    rows = clean.where(F.col(channel).isNotNull()).select(KEY, "ds", F.col(channel).alias("value"), *carry)
+    model = additive.fit_additive(rows.select(KEY, "ds", F.col("value").alias("y")), [KEY], "ds", "y", spec)
     pred = additive.predict_additive(model, rows, [KEY], "ds", spec, interval_width=width)
     pred = pred.where(F.col("yhat").isNotNull())
     return pred.select(
-        KEY, "ds", "value", "yhat", F.col("yhat_lower").alias("lower"), F.col("yhat_upper").alias("upper"),
+        KEY, "ds", *carry, "value", "yhat", F.col("yhat_lower").alias("lower"), F.col("yhat_upper").alias("upper"),
         ((F.col("value") < F.col("yhat_lower")) | (F.col("value") > F.col("yhat_upper"))).alias("is_anomaly"),
     )
 

@@ -63,21 +63,35 @@ def validate_channels(df: DataFrame, sensor_channels: DataFrame, channels=CHANNE
     return df.select(*[cols[c].alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
-def stage_readings(readings: DataFrame, transformers: DataFrame, sensor_channels: DataFrame) -> DataFrame:
-    """Every raw row with its verdict.
+def prepare_readings(readings: DataFrame, transformers: DataFrame, sensor_channels: DataFrame) -> DataFrame:
+    """Raw rows with ``ds_ts`` (parsed hour), ``_known`` (transformer registered) and validated ``v_<channel>``.
 
-    Keeps the raw columns and adds ``ds_ts`` (parsed hour), ``v_<channel>``
-    (validated values), ``reason`` (null for accepted rows) and ``keep`` (true
-    for the one row per hour that enters the clean series).
+    Row-local checks only; the asset register join is the one exchange (or a
+    broadcast when the register is small, which the planner checks).
     """
     known = transformers.select("transformer_id", F.lit(True).alias("_known")).dropDuplicates(["transformer_id"])
     checks = validated(sensor_channels)
-    staged = (
+    return (
         readings.select(*RAW_COLUMNS)
         .withColumn("ds_ts", parse_hour_text(F.col("ds")))
         .join(known, "transformer_id", "left")
         .select("*", *[checks[c].alias(f"v_{c}") for c in CHANNELS])
     )
+
+
+def row_reason() -> Column:
+    """Rejection reason decided by the row alone: ``bad_ds`` before ``unknown_transformer``."""
+    return F.when(F.col("ds_ts").isNull(), F.lit("bad_ds")).when(F.col("_known").isNull(), F.lit("unknown_transformer"))
+
+
+def stage_readings(readings: DataFrame, transformers: DataFrame, sensor_channels: DataFrame) -> DataFrame:
+    """Every raw row with its verdict.
+
+    Keeps the raw columns and adds ``ds_ts`` (parsed hour), ``v_<channel>``
+    (validated values), ``reason`` (null for accepted rows) and ``keep`` (true
+    for the one row per hour that enters the clean series).
+    """
+    staged = prepare_readings(readings, transformers, sensor_channels)
     eligible = F.col("ds_ts").isNotNull() & F.col("_known").isNotNull()
 
     key = Window.partitionBy("transformer_id", "ds_ts")
@@ -99,11 +113,7 @@ def stage_readings(readings: DataFrame, transformers: DataFrame, sensor_channels
         F.col("_tier").desc(), F.col("substation_id").asc_nulls_last(), F.col("ds").asc_nulls_last()
     )
     staged = staged.withColumn("_rn", F.row_number().over(pick))
-    reason = (
-        F.when(F.col("ds_ts").isNull(), F.lit("bad_ds"))
-        .when(F.col("_known").isNull(), F.lit("unknown_transformer"))
-        .when(F.col("_conflict"), F.lit("conflict"))
-    )
+    reason = F.coalesce(row_reason(), F.when(F.col("_conflict"), F.lit("conflict")))
     keep = eligible & F.col("_tier") & ~F.col("_conflict") & (F.col("_rn") == 1)
     return staged.withColumn("reason", reason).withColumn("keep", keep).drop("_known", "_p", "_tier", "_conflict", "_rn")
 
