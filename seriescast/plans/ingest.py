@@ -162,10 +162,14 @@ def quarantine_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_clean_series(clean: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the clean series partitioned by month of ds."""
+    """Write the clean series partitioned by month of ds.
+
+    Rows are spread by month, transformer and day of month, so a transformer
+    that sends much of the data still writes from many tasks.
+    """
     (
         clean.withColumn("month", month_key("ds"))
-        .repartition("month", "transformer_id")
+        .repartition("month", "transformer_id", F.dayofmonth("ds"))
         .write.mode(mode)
         .partitionBy("month")
         .parquet(path)

@@ -402,7 +402,7 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, transformers:
     kept_old = base.join(months, "month", "left_semi").join(touched, [KEY, "ds", "month"], "left_anti").select(*cols)
     rewritten = kept_old.unionByName(new).withColumn("month", month_key("ds")).checkpoint()
     (
-        rewritten.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rewritten.repartition("month", KEY, F.dayofmonth("ds")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("month").parquet(table)
     )
     return report
