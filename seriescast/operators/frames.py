@@ -2,9 +2,11 @@
 
 Order only exists within a series: every positional operator ranks rows by
 ``ts`` inside a window partitioned by the series keys.  A series is one task's
-worth of sorting, which holds as long as one series fits a task; hourly
-telemetry is bounded by the hours of its period (17,520 for two years) however
-many series there are.
+worth of sorting, which holds as long as one series fits a task; the clean
+series has one row per transformer and hour, so a series is bounded by the
+hours of its period (17,520 for two years) however large the fleet or however
+much one transformer sends.  Raw rows, which are not bounded that way, are
+resolved on the finer (transformer, hour) key before any series operator runs.
 """
 
 from __future__ import annotations
@@ -40,35 +42,11 @@ def design_matrix(df: DataFrame, features: Sequence[str], target: str, intercept
     return df.select(*_keys(keys), ts, *cols, *features, target)
 
 
-def with_positions(df: DataFrame, keys=(), ts: str = "ds", position: str = "position", count: str = "n",
-                   bucket: str = "week") -> DataFrame:
-    """Add the 1-based position of each row in its series and the series' row count.
-
-    A series is numbered in time buckets (``date_trunc(bucket, ts)``) rather
-    than in one window over the whole series: rows are counted per bucket (a
-    partial aggregate), each bucket's offset is the running sum of the counts
-    before it (a window over the small count table), and rows are numbered
-    within ``(keys, bucket)``.  A series that holds a large share of all rows
-    is thus spread over as many tasks as it has buckets.
-    """
-    k = _keys(keys)
-    b = df.drop(position, count).withColumn("_bucket", F.date_trunc(bucket, F.col(ts)))
-    counts = b.groupBy(*k, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(*k).orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    renamed = [f"_key{i}" for i in range(len(k))]
-    offsets = counts.select(
-        *[F.col(c).alias(r) for c, r in zip(k, renamed)],
-        F.col("_bucket").alias("_obucket"),
-        F.coalesce(F.sum("_c").over(before), F.lit(0)).cast("long").alias("_offset"),
-        F.sum("_c").over(Window.partitionBy(*k)).cast("long").alias(count),
+def with_positions(df: DataFrame, keys=(), ts: str = "ds", position: str = "position", count: str = "n") -> DataFrame:
+    """Add the 1-based position of each row in its series and the series' row count."""
+    return df.withColumn(position, F.row_number().over(series_window(keys, ts)).cast("long")).withColumn(
+        count, F.count(F.lit(1)).over(series_partition(keys)).cast("long")
     )
-    on = [F.col(c).eqNullSafe(F.col(r)) for c, r in zip(k, renamed)] + [F.col("_bucket").eqNullSafe(F.col("_obucket"))]
-    numbered = b.join(offsets, on).drop(*renamed, "_obucket")
-    within = Window.partitionBy(*k, "_bucket").orderBy(F.col(ts))
-    numbered = numbered.withColumn(position, (F.col("_offset") + F.row_number().over(within)).cast("long"))
-    return numbered.select(*[c for c in df.columns if c not in (position, count)], position, count)
 
 
 def train_rows_by_fraction(n: Column, fraction: float) -> Column:
@@ -113,18 +91,8 @@ def split_boundary(df: DataFrame, keys=(), ts: str = "ds", split: str = "split")
 
 
 def with_split_boundary(df: DataFrame, keys=(), ts: str = "ds", split: str = "split", name: str = "split_ds") -> DataFrame:
-    """Attach the first test ts of each series to all its rows.
-
-    The boundary is a grouped aggregate (pre-aggregated per task) joined back,
-    so no single task has to hold a whole series.
-    """
-    k = _keys(keys)
-    renamed = [f"_key{i}" for i in range(len(k))]
-    first_test = df.groupBy(*k).agg(F.min(F.when(F.col(split) == "test", F.col(ts))).alias(name))
-    first_test = first_test.select(*[F.col(c).alias(r) for c, r in zip(k, renamed)], name)
-    cols = [c for c in df.columns if c != name]
-    on = [F.col(c).eqNullSafe(F.col(r)) for c, r in zip(k, renamed)]
-    return df.drop(name).join(first_test, on, "left").select(*cols, name)
+    """Attach the first test ts of each series to all its rows."""
+    return df.withColumn(name, F.min(F.when(F.col(split) == "test", F.col(ts))).over(series_partition(keys)))
 
 
 def series_head(df: DataFrame, rows: int = 5, keys=(), ts: str = "ds", position: str = "position") -> DataFrame:
