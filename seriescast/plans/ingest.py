@@ -34,25 +34,30 @@ def _feed_rank(feed: Column) -> Column:
     return rank
 
 
-def channel_bounds(sensor_channels: DataFrame) -> Column:
-    """Scalar subquery: map channel -> struct(low, high).
+def channel_bounds(sensor_channels: DataFrame, channels=CHANNELS) -> dict[str, tuple[float | None, float | None]]:
+    """``channel -> (low, high)`` of the known channels.
 
-    ``sensor_channels`` has one row per channel and does not grow, so the map is
-    computed once per query and inlined into the scan's projection.
+    ``sensor_channels`` holds one row per channel, so keeping only the known
+    channels bounds the read at ``len(channels)`` rows; the limits are then
+    inlined into the scan's projection as literals instead of being looked up
+    per row.
     """
-    return sensor_channels.agg(
-        F.map_from_entries(F.collect_list(F.struct("channel", F.struct("low", "high"))))
-    ).scalar()
+    rows = sensor_channels.where(F.col("channel").isin(*channels)).select("channel", "low", "high").collect()
+    return {r["channel"]: (r["low"], r["high"]) for r in rows}
 
 
 def validated(sensor_channels: DataFrame, channels=CHANNELS) -> dict[str, Column]:
-    """Per channel, its value with NaN and out-of-range values (bounds inclusive) nulled."""
-    bounds = channel_bounds(sensor_channels)
+    """Per channel, its value with NaN and out-of-range values (bounds inclusive) nulled.
+
+    A channel without limits (or with a null limit) is only checked for NaN on
+    that side, as SQL comparisons with null are.
+    """
+    bounds = channel_bounds(sensor_channels, channels)
     out = {}
     for c in channels:
         v = F.col(c)
-        b = bounds[c]
-        bad = F.isnan(v) | (v < b["low"]) | (v > b["high"])
+        low, high = bounds.get(c, (None, None))
+        bad = F.isnan(v) | (v < F.lit(low).cast("double")) | (v > F.lit(high).cast("double"))
         out[c] = F.when(bad, F.lit(None).cast("double")).otherwise(v)
     return out
 
