@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from seriescast.functions.timecols import month_key, parse_hour_text
 from seriescast.schema import CHANNELS, FEED_PREFERENCE
+from seriescast.session import shared_dir
 from seriescast.sources.tables import TelemetryTables
 
 REJECT_REASONS = ("bad_ds", "unknown_transformer", "conflict")
@@ -191,6 +192,7 @@ def run_ingest(spark: SparkSession, folder: str, clean_path: str, quarantine_pat
     The staged frame is checkpointed to the cluster's checkpoint folder so the
     two writes read it once instead of re-parsing and re-resolving the raw data.
     """
+    shared_dir(spark)
     t = TelemetryTables(spark, folder)
     staged = stage_readings(t.readings, t.transformers, t.sensor_channels).checkpoint()
     write_clean_series(clean_from_staged(staged), clean_path)

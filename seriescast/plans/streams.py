@@ -30,7 +30,7 @@ from seriescast.plans.ingest import CHANNELS, load_clean_series, prepare_reading
 from seriescast.plans.loads import latest_forecasts_long
 from seriescast.plans.telemetry import substation_hourly
 from seriescast.schema import CLEAN_SERIES, FORECAST_MEASURES, LOAD_CHANNELS, READINGS
-from seriescast.session import run_folder
+from seriescast.session import run_folder, shared_dir
 from seriescast.sources.tables import TelemetryTables
 from seriescast.streaming import versioned
 from seriescast.streaming.clean_state import CleanState, accepted_rows, kept_rows, resolve_tiers
@@ -366,6 +366,7 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, transformers:
     never read while it is being replaced.  Rerunning the same batch leaves the
     table as it is.
     """
+    shared_dir(spark)
     staged = prepare_readings(batch, transformers, sensor_channels).withColumn("reason", row_reason())
     staged.where(F.col("reason").isNotNull()).select(*READINGS.fieldNames(), "reason").write.mode("overwrite").parquet(
         f"{quarantine}/batch={batch_name}"
