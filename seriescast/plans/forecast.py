@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from seriescast.operators import additive, frames, interpolate, metrics
 from seriescast.operators.additive import AUTO, FIXED, ModelSpec
-from seriescast.plans.ingest import load_clean_series
+from seriescast.plans.ingest import checkpointed_clean_series, load_clean_series
 from seriescast.schema import CHANNELS, FORECAST_MEASURES
 
 KEY = "transformer_id"
@@ -58,7 +58,7 @@ def direct_forecast_frame(clean: DataFrame, spec: ModelSpec = FIXED) -> DataFram
 
 def direct_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Job: oil temperature forecast from its own history with the fixed-seasonality model."""
-    return direct_forecast_frame(load_clean_series(spark, folder))
+    return direct_forecast_frame(checkpointed_clean_series(spark, folder))
 
 
 def direct_forecast_scores(forecast: DataFrame) -> DataFrame:
@@ -157,7 +157,7 @@ def decompose(clean: DataFrame, subtract_trend: bool = True, value: str = "OT")
 
 def decompose_target(spark: SparkSession, folder: str, subtract_trend: bool = True) -> DataFrame:
     """Job: oil temperature split into fitted trend and seasonality for train and test rows."""
-    return decompose(load_clean_series(spark, folder), subtract_trend).drop("split")
+    return decompose(checkpointed_clean_series(spark, folder), subtract_trend).drop("split")
 
 
 def forecast_measures(clean: DataFrame, measures=FORECAST_MEASURES, spec: ModelSpec = AUTO) -> DataFrame:
@@ -177,7 +177,7 @@ def forecast_measures(clean: DataFrame, measures=FORECAST_MEASURES, spec: ModelS
 
 def forecast_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Job: each of the four load channels forecast separately with the automatic model."""
-    return forecast_measures(load_clean_series(spark, folder)).drop("split")
+    return forecast_measures(checkpointed_clean_series(spark, folder)).drop("split")
 
 
 def anomaly_flags(clean: DataFrame, channel: str = "OT", width: float = 0.99, spec: ModelSpec = AUTO, carry=()) -> DataFrame:
@@ -197,7 +197,7 @@ def anomaly_flags(clean: DataFrame, channel: str = "OT", width: float = 0.99, sp
 
 def flag_anomalies(spark: SparkSession, folder: str, channel: str = "OT", width: float = 0.99) -> DataFrame:
     """Job: readings outside a wide prediction interval of their own series' model."""
-    return anomaly_flags(load_clean_series(spark, folder), channel, width)
+    return anomaly_flags(checkpointed_clean_series(spark, folder), channel, width)
 
 
 def repair_series(clean: DataFrame, channels=CHANNELS, width: float = 0.99, spec: ModelSpec = AUTO) -> DataFrame:
@@ -223,7 +223,7 @@ def repair_series(clean: DataFrame, channels=CHANNELS, width: float = 0.99, spec
 
 def clean_series(spark: SparkSession, folder: str, width: float = 0.99) -> DataFrame:
     """Job: the series with model-flagged outliers interpolated away."""
-    return repair_series(load_clean_series(spark, folder), CHANNELS, width)
+    return repair_series(checkpointed_clean_series(spark, folder), CHANNELS, width)
 
 
 def z_value(width: float) -> float:

@@ -155,6 +155,17 @@ def load_clean_series(spark: SparkSession, folder: str) -> DataFrame:
     return clean_series(t.readings, t.transformers, t.sensor_channels)
 
 
+def checkpointed_clean_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean series written once to the cluster's checkpoint folder.
+
+    Model-fitting jobs read their series several times (statistics,
+    changepoints, design rows, prediction); reading a checkpoint avoids
+    resolving the raw readings again for each of them.
+    """
+    shared_dir(spark)
+    return load_clean_series(spark, folder).checkpoint()
+
+
 def ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Job: the clean series of the readings in ``folder``."""
     return load_clean_series(spark, folder)
