@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriescast.llm.license_scan import scan_licenses
+from seriescast.llm.line_dedup import drop_repeated_lines
+from seriescast.llm.ngram_join import similar_texts
+from seriescast.llm.packing import pack_texts
 from seriescast.llm.piece_codec import encode_and_decode
 from seriescast.llm.quality_model import score_quality
 from seriescast.llm.quality_rules import quality_rules
@@ -36,6 +39,16 @@ def document_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return encode_and_decode(documents, _tokenizer("piece_bpe_32k.model"), keep_ids=False)
 
 
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier document, or the document itself, already has."""
+    return drop_repeated_lines(_table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of 2048 tokens."""
+    return pack_texts(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), length=2048)
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence statements found in every document: how many, where the first and last begin, and their labels."""
     found = scan_licenses(_table(spark, folder, "documents"))
@@ -62,6 +75,11 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 256) -> Data
     return shard_rows(documents, [f"shard-{i:05d}" for i in range(shards)])
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to: 90 percent of three-word runs in common."""
+    return similar_texts(_table(spark, folder, "documents"), size=3, percent=90)
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 embeddings with the highest inner product for every twentieth embedding."""
     vectors = _table(spark, folder, "embeddings")
