@@ -2,7 +2,7 @@
 
 Texts with equal sets count as one.  Each set is dealt into parts by hash, one part more than the
 greatest number of runs in which two linked sets can differ, so linked sets share a whole part.
-Sets that share a part are put into groups of bounded size, and a task receives two groups whose
+Sets are grouped by the most common of their shared parts, in groups of bounded size, and a task receives two groups whose
 members share parts.  There, the union of a group's runs bounds how many of them any member can have in
 common with a query; only groups whose bound reaches the threshold are opened and counted
 member by member.  Links leave a task as a forest, never as all pairs, and are joined to components.
@@ -201,10 +201,11 @@ def similar_texts(
 
     key = signed.select("set_id", F.explode("keys").alias("key"))
     same = Window.partitionBy("key")
-    shared = key.select("set_id", "key", F.min("set_id").over(same).alias("low"), F.max("set_id").over(same).alias("high"))
-    shared = staged(shared.where("low < high").select("set_id", "key").distinct(), "shared-parts")
+    spans = {"low": F.min("set_id").over(same), "high": F.max("set_id").over(same), "uses": F.count("*").over(same)}
+    shared = key.withColumns(spans).where("low < high").select("set_id", "key", "uses").distinct()
+    shared = staged(shared, "shared-parts")
 
-    label = shared.groupBy("set_id").agg(F.min("key").alias("label"))
+    label = shared.groupBy("set_id").agg(F.max(F.struct("uses", "key"))["key"].alias("label"))
     sizes = label.groupBy("label").agg(F.ceil(F.count("*") / GROUP).alias("chunks"))
     chunk = F.pmod(F.xxhash64("set_id"), F.col("chunks"))
     grouped = staged(label.join(sizes, "label").select("set_id", F.xxhash64("label", chunk).alias("group")), "text-groups")
