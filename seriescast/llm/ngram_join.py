@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 from seriescast.llm.staging import staged
 from seriescast.llm.textbatch import SpanHasher, Words, mix, slices, windows, words
 
-GROUP = 128
+GROUP = 256
 GROWTH = 1.25
 
 
