@@ -245,42 +245,76 @@ def _partial_moments(key_names: list[str]):
     return run
 
 
+def minimise_with_signs(q: np.ndarray, c: np.ndarray, weight: np.ndarray, theta: np.ndarray,
+                        max_steps: int = 1000) -> tuple[np.ndarray, int, bool]:
+    """Minimise ``theta' q theta / 2 - c' theta + sum(weight * |theta|)`` exactly.
+
+    Keeps a set of non-zero coefficients with assumed signs, solves for them,
+    and goes along that direction to the best point at which a sign changes; a
+    zero coefficient joins when its slope exceeds its weight.  Returns the
+    minimiser, the steps taken and whether it was reached.
+    """
+    theta, free = theta.copy(), weight == 0
+    sign = np.where(free, 0.0, np.sign(theta))
+    tolerance = 1e-11 * np.abs(c).max(initial=1e-300) + 1e-7 * weight.max(initial=0.0)
+    for step in range(max_steps):
+        slope = q @ theta - c
+        active = free | (sign != 0)
+        if not active.any() or np.abs(slope + weight * sign)[active].max() <= tolerance:
+            excess = np.where(active, -np.inf, np.abs(slope) - weight)
+            enters = int(np.argmax(excess))
+            if excess[enters] <= tolerance:
+                return theta, step, True
+            sign[enters], active[enters] = -np.sign(slope[enters]), True
+        at = np.flatnonzero(active)
+        target = np.zeros(len(theta))
+        part = q[np.ix_(at, at)]
+        try:
+            target[at] = np.linalg.solve(part, (c - weight * sign)[at])
+        except np.linalg.LinAlgError:
+            target[at] = np.linalg.lstsq(part, (c - weight * sign)[at], rcond=None)[0]
+        crossing = np.flatnonzero(~free & (theta * target < 0))
+        points = [target]
+        for j in crossing:
+            point = theta + theta[j] / (theta[j] - target[j]) * (target - theta)
+            point[j] = 0.0
+            points.append(point)
+        theta = min(points, key=lambda x: x @ q @ x / 2 - c @ x + weight @ np.abs(x))
+        sign = np.where(free, 0.0, np.sign(theta))
+    return theta, max_steps, False
+
+
 def solve_posterior_mode(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int, trend_len: int,
-                         max_iter: int = 5000, tol: float = 1e-11) -> tuple[np.ndarray, float, int]:
+                         max_rounds: int = 500) -> tuple[np.ndarray | None, float, int]:
     """Posterior mode of the additive model from its normal equations.
 
     Alternates the closed-form ``sigma^2`` of the current residual sum of
-    squares with a ridge solve whose weights encode the priors; the Laplace
-    prior on the changepoint slopes becomes the weight ``1/(0.05*|delta|)``.
-    Stops when the fitted values (``dtheta' X'X dtheta / n``) stop moving.
+    squares with the exact minimum for that ``sigma^2``, where the normal priors
+    are ridge weights and the Laplace prior on the changepoint slopes is a
+    weight on their absolute values.  Returns the coefficients, ``sigma`` and
+    the number of linear solves; coefficients are ``None`` if it did not settle.
     """
     p = len(xty)
-    base = np.full(p, 1.0 / 100.0)
-    base[:2] = 1.0 / 25.0
-    deltas = slice(2, trend_len)
-    # Start from a lightly ridged least-squares solution.
-    scale = max(np.trace(xtx) / max(p, 1), 1.0)
-    theta = np.linalg.solve(xtx + 1e-8 * scale * np.eye(p), xty) if p else np.zeros(0)
-    sigma2 = 1.0
-    it = 0
-    for it in range(1, max_iter + 1):
+    ridge = np.full(p, 1.0 / 100.0)
+    ridge[:2] = 1.0 / 25.0
+    ridge[2:trend_len] = 0.0
+    absolute = np.zeros(p)
+    absolute[2:trend_len] = 1.0 / 0.05
+
+    def noise(theta: np.ndarray) -> float:
         rss = max(yty - 2.0 * theta @ xty + theta @ xtx @ theta, 0.0)
-        sigma2 = max(2.0 * rss / (n + math.sqrt(n * n + 16.0 * rss)), 1e-18)
-        r = base.copy()
-        r[deltas] = 1.0 / (0.05 * np.maximum(np.abs(theta[deltas]), 1e-10))
-        a = xtx + sigma2 * np.diag(r)
-        try:
-            new = np.linalg.solve(a, xty)
-        except np.linalg.LinAlgError:
-            new = np.linalg.lstsq(a, xty, rcond=None)[0]
-        d = new - theta
-        moved = math.sqrt(max(d @ xtx @ d, 0.0) / max(n, 1))
-        theta = new
-        if moved < tol:
-            break
-    rss = max(yty - 2.0 * theta @ xty + theta @ xtx @ theta, 0.0)
-    sigma2 = max(2.0 * rss / (n + math.sqrt(n * n + 16.0 * rss)), 1e-18)
-    return theta, math.sqrt(sigma2), it
+        return max(2.0 * rss / (n + math.sqrt(n * n + 16.0 * rss)), 1e-18)
+
+    # The noise of the unpenalised fit is the least possible, so slopes are not flattened at the start.
+    theta, solves = np.zeros(p), 0
+    sigma2 = noise(np.linalg.lstsq(xtx, xty, rcond=None)[0])
+    for _ in range(max_rounds):
+        theta, steps, settled = minimise_with_signs(xtx + sigma2 * np.diag(ridge), xty, sigma2 * absolute, theta)
+        solves += steps
+        before, sigma2 = sigma2, noise(theta)
+        if settled and abs(sigma2 - before) <= 1e-10 * before + 1e-17:
+            return theta, math.sqrt(sigma2), solves
+    return None, math.nan, solves
 
 
 def _solver(key_names: list[str]):
@@ -295,9 +329,12 @@ def _solver(key_names: list[str]):
         n = int(pdf["n_fit"].sum())
         tl = int(pdf["trend_len"].iloc[0])
         theta, sigma, iters = solve_posterior_mode(xtx, xty, yty, n, tl)
-        lam = float(np.mean(np.abs(theta[2:tl]))) if tl > 2 else 0.0
         row = {k: pdf[k].iloc[0] for k in key_names}
-        row.update(theta=theta.tolist(), sigma=sigma, delta_scale=lam, iterations=iters)
+        if theta is None:
+            row.update(theta=None, sigma=None, delta_scale=None, iterations=iters)
+        else:
+            lam = float(np.mean(np.abs(theta[2:tl]))) if tl > 2 else 0.0
+            row.update(theta=theta.tolist(), sigma=sigma, delta_scale=lam, iterations=iters)
         return pd.DataFrame([row])
 
     return run
@@ -306,7 +343,8 @@ def _solver(key_names: list[str]):
 def fit_additive(train: DataFrame, keys, ts: str = "ds", value: str = "y", spec: ModelSpec = AUTO) -> DataFrame:
     """Fit one model per series on the non-null ``value`` rows of ``train``.
 
-    Series with fewer than two training values get no model row.  Returns
+    Series with fewer than two training values get no model row; one whose
+    solution did not settle has null ``theta``, so its predictions are null.  Returns
     ``(keys…, n, t0, t_span, y_scale, knots, yearly, weekly, daily,
     span_days, min_step_hours, theta, sigma, delta_scale, iterations)``.
     """

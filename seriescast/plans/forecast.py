@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriescast.operators import additive, frames, interpolate, metrics
@@ -83,7 +83,7 @@ def fit_additive_model(spark: SparkSession, folder: str) -> DataFrame:
     train = _training_frame(clean)
     model = additive.fit_additive(train, [KEY], "ds", "y", AUTO)
     pred = additive.predict_additive(model, train.select(KEY, "ds"), [KEY], "ds", AUTO)
-    return pred.where(F.col("yhat").isNotNull()).select(KEY, "ds", "trend", "additive_terms", "yhat")
+    return pred.select(KEY, "ds", "trend", "additive_terms", "yhat")
 
 
 def resolve_seasonalities(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,15 +119,31 @@ def operational_forecast(clean: DataFrame, periods: int = 48, interval_width: fl
 
 
 def predict_additive(spark: SparkSession, folder: str, periods: int = 48) -> DataFrame:
-    """Job: operational forecast from the whole clean history, ``periods`` hours ahead."""
-    pred = operational_forecast(load_clean_series(spark, folder), periods)
-    return pred.where(F.col("yhat").isNotNull()).select(KEY, "ds", "trend", "additive_terms", "yhat")
+    """Job: operational forecast from the whole clean history, ``periods`` hours ahead.
+
+    Transformers that cannot be fitted keep their rows, with null predictions.
+    """
+    pred = operational_forecast(checkpointed_clean_series(spark, folder), periods)
+    return pred.select(KEY, "ds", "trend", "additive_terms", "yhat")
+
+
+def series_tail(spark: SparkSession, folder: str, rows: int = 5, periods: int = 48) -> DataFrame:
+    """Job: the last ``rows`` clean readings of each transformer and the ``periods`` hours forecast after them.
+
+    ``position`` counts a transformer's returned rows from 1; ``yhat`` is null where there is no fit.
+    """
+    clean = checkpointed_clean_series(spark, folder)
+    forecast = operational_forecast(clean, periods).select(KEY, "ds", "is_future", "yhat")
+    tail = frames.series_tail(clean, rows, [KEY], "ds").select(KEY, "ds", *CHANNELS, F.lit(True).alias("_tail"))
+    both = forecast.join(tail, [KEY, "ds"], "left").where(F.col("is_future") | F.col("_tail"))
+    position = F.row_number().over(Window.partitionBy(KEY).orderBy("ds"))
+    return both.select(KEY, position.alias("position"), "ds", "is_future", *CHANNELS, "yhat")
 
 
 def prediction_interval(spark: SparkSession, folder: str, periods: int = 48, width: float = 0.8) -> DataFrame:
-    """Job: the operational forecast with its ``width`` prediction interval."""
-    pred = operational_forecast(load_clean_series(spark, folder), periods, interval_width=width)
-    return pred.where(F.col("yhat").isNotNull()).select(KEY, "ds", "yhat", "yhat_lower", "yhat_upper")
+    """Job: the operational forecast with its ``width`` prediction interval; null where there is no fit."""
+    pred = operational_forecast(checkpointed_clean_series(spark, folder), periods, interval_width=width)
+    return pred.select(KEY, "ds", "yhat", "yhat_lower", "yhat_upper")
 
 
 def forecast_limit_risk(spark: SparkSession, folder: str, periods: int = 48, width: float = 0.8) -> DataFrame:
@@ -135,7 +151,7 @@ def forecast_limit_risk(spark: SparkSession, folder: str, periods: int = 48, wid
     from seriescast.sources.tables import TelemetryTables
 
     limits = TelemetryTables(spark, folder).transformers.where(F.col("oil_limit_c").isNotNull()).select(KEY, "oil_limit_c")
-    pred = operational_forecast(load_clean_series(spark, folder), periods, interval_width=width)
+    pred = operational_forecast(checkpointed_clean_series(spark, folder), periods, interval_width=width)
     fut = pred.where(F.col("is_future") & F.col("yhat_upper").isNotNull())
     return fut.join(limits, KEY).where(F.col("yhat_upper") > F.col("oil_limit_c")).select(KEY, "ds", "yhat_upper", "oil_limit_c")
 

@@ -97,17 +97,13 @@ def stage_readings(readings: DataFrame, transformers: DataFrame, sensor_channels
     (validated values), ``reason`` (null for accepted rows) and ``keep`` (true
     for the one row per hour that enters the clean series).
     """
-    staged = prepare_readings(readings, transformers, sensor_channels)
-    eligible = F.col("ds_ts").isNotNull() & F.col("_known").isNotNull()
-
-    # Rejected rows need no resolution; each gets its own window group so that
-    # a flood of unparseable or unregistered rows from one source cannot pile
-    # into one task.  Their verdict is row-local, so the grouping of a retried
-    # task does not change the result.
-    staged = staged.withColumn("_group", F.when(eligible, F.lit(0).cast("long")).otherwise(F.monotonically_increasing_id()))
-    key = Window.partitionBy("transformer_id", "ds_ts", "_group")
-    priority = F.struct(F.col("received_at"), (-_feed_rank(F.col("feed"))).alias("pref"))
-    staged = staged.withColumn("_p", F.when(eligible, priority))
+    prepared = prepare_readings(readings, transformers, sensor_channels).withColumn("reason", row_reason())
+    # Rejected rows need no resolution: they bypass the windows, so a flood of them loads no task.
+    rejected = prepared.where(F.col("reason").isNotNull()).withColumn("keep", F.lit(False)).drop("_known")
+    staged = prepared.where(F.col("reason").isNull())
+
+    key = Window.partitionBy("transformer_id", "ds_ts")
+    staged = staged.withColumn("_p", F.struct(F.col("received_at"), (-_feed_rank(F.col("feed"))).alias("pref")))
     staged = staged.withColumn("_tier", F.coalesce(F.col("_p") == F.max("_p").over(key), F.lit(False)))
 
     # Tied rows disagree when some channel has two different values, or is
@@ -120,13 +116,13 @@ def stage_readings(readings: DataFrame, transformers: DataFrame, sensor_channels
         disagree = disagree | ((nonnull > 0) & (nonnull < tier_n)) | (F.min(v).over(key) != F.max(v).over(key))
     staged = staged.withColumn("_conflict", F.col("_tier") & F.coalesce(disagree, F.lit(False)))
 
-    pick = Window.partitionBy("transformer_id", "ds_ts", "_group").orderBy(
+    pick = key.orderBy(
         F.col("_tier").desc(), F.col("substation_id").asc_nulls_last(), F.col("ds").asc_nulls_last()
     )
     staged = staged.withColumn("_rn", F.row_number().over(pick))
-    reason = F.coalesce(row_reason(), F.when(F.col("_conflict"), F.lit("conflict")))
-    keep = eligible & F.col("_tier") & ~F.col("_conflict") & (F.col("_rn") == 1)
-    return staged.withColumn("reason", reason).withColumn("keep", keep).drop("_known", "_group", "_p", "_tier", "_conflict", "_rn")
+    staged = staged.withColumn("reason", F.when(F.col("_conflict"), F.lit("conflict")))
+    staged = staged.withColumn("keep", F.col("_tier") & ~F.col("_conflict") & (F.col("_rn") == 1))
+    return staged.drop("_known", "_p", "_tier", "_conflict", "_rn").unionByName(rejected)
 
 
 def clean_from_staged(staged: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from seriescast.schema import CLEAN_SERIES, FORECAST_MEASURES, LOAD_CHANNELS, RE
 from seriescast.session import run_folder, shared_dir
 from seriescast.sources.tables import TelemetryTables
 from seriescast.streaming import versioned
-from seriescast.streaming.clean_state import CleanState, accepted_rows, kept_rows, resolve_tiers
+from seriescast.streaming.clean_state import CleanState, accepted_rows, kept_rows, resolve_tiers, with_conflicts
 
 KEY = "transformer_id"
 
@@ -41,11 +41,14 @@ KEY = "transformer_id"
 # --- plumbing ---------------------------------------------------------------------
 
 def reading_stream(spark: SparkSession, landing: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw readings landing in ``landing`` as Parquet files, with the declared schema."""
-    reader = spark.readStream.schema(READINGS).option("pathGlobFilter", pattern)
+    """Raw readings landing in ``landing``, with the declared schema.
+
+    ``pattern`` names Parquet files or folders of Parquet part files, as large tables are.
+    """
+    reader = spark.readStream.schema(READINGS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(landing)
+    return reader.parquet(f"{landing.rstrip('/')}/{pattern}*")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -119,10 +122,11 @@ def stream_clean_series(spark: SparkSession, landing: str, folder: str, work: st
 
     def process(batch: DataFrame, batch_id: int) -> None:
         staged = job.stage(batch).withColumn("reason", row_reason())
+        touched = job.state.upsert(accepted_rows(staged), batch_id)
+        staged = with_conflicts(staged, job.state.tiers_at(touched, batch_id))
         staged.where(F.col("reason").isNotNull()).select(*READINGS.fieldNames(), "reason").write.mode("overwrite").parquet(
             f"{quarantine}/batch_id={batch_id}"
         )
-        job.state.upsert(accepted_rows(staged), batch_id)
 
     job.run(process, landing, pattern, max_files)
     return job.work, job.state.current()
@@ -368,16 +372,16 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, transformers:
     """
     shared_dir(spark)
     staged = prepare_readings(batch, transformers, sensor_channels).withColumn("reason", row_reason())
-    staged.where(F.col("reason").isNotNull()).select(*READINGS.fieldNames(), "reason").write.mode("overwrite").parquet(
-        f"{quarantine}/batch={batch_name}"
-    )
     cols = [f.name for f in CLEAN_SERIES.fields]
     base = spark.read.schema(T.StructType([*CLEAN_SERIES.fields, T.StructField("month", T.StringType())])).parquet(table)
     incoming = accepted_rows(staged)
     touched = incoming.select(KEY, "ds").distinct().withColumn("month", month_key("ds"))
     months = touched.select("month").distinct()
     old = base.join(touched, [KEY, "ds", "month"], "left_semi").select(*cols)
-    new = kept_rows(resolve_tiers(old.unionByName(incoming)))
+    tiers = resolve_tiers(old.unionByName(incoming))
+    new = kept_rows(tiers)
+    rejected = with_conflicts(staged, tiers).where(F.col("reason").isNotNull())
+    rejected.select(*READINGS.fieldNames(), "reason").write.mode("overwrite").parquet(f"{quarantine}/batch={batch_name}")
 
     same = F.lit(True)
     for c in cols:
@@ -402,10 +406,15 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, transformers:
 
     kept_old = base.join(months, "month", "left_semi").join(touched, [KEY, "ds", "month"], "left_anti").select(*cols)
     rewritten = kept_old.unionByName(new).withColumn("month", month_key("ds")).checkpoint()
+    # The overwrite leaves months alone for which it has no row; those that lost every row are written empty.
+    had = base.select("month").distinct().join(months, "month", "left_semi")
+    emptied = had.join(rewritten.select("month"), "month", "left_anti").collect()  # calendar months, a few at most
     (
         rewritten.repartition("month", KEY, F.dayofmonth("ds")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("month").parquet(table)
     )
+    for row in emptied:
+        rewritten.limit(0).drop("month").write.mode("overwrite").parquet(f"{table}/month={row['month']}")
     return report
 
 

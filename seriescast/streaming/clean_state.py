@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seriescast.functions.timecols import month_key
-from seriescast.plans.ingest import _feed_rank, prepare_readings, row_reason
+from seriescast.plans.ingest import _feed_rank, row_reason
 from seriescast.schema import CHANNELS, CLEAN_SERIES
 from seriescast.streaming import versioned
 
@@ -58,6 +58,15 @@ def kept_rows(tiers: DataFrame) -> DataFrame:
     )
 
 
+def with_conflicts(staged: DataFrame, tiers: DataFrame) -> DataFrame:
+    """``staged`` rows with reason ``conflict`` where they belong to a tier of disagreeing rows."""
+    tied = tiers.groupBy(*KEYS, "received_at", "feed").agg(F.count(F.lit(1)).alias("_tied")).where(F.col("_tied") > 1)
+    tied = tied.withColumnRenamed("ds", "ds_ts").withColumn("_accepted", F.lit(True))
+    marked = staged.withColumn("_accepted", F.col("reason").isNull())
+    joined = marked.join(tied, ["transformer_id", "ds_ts", "received_at", "feed", "_accepted"], "left")
+    return joined.withColumn("reason", F.coalesce("reason", F.when(F.col("_tied").isNotNull(), F.lit("conflict")))).drop("_tied", "_accepted")
+
+
 class CleanState:
     """Versioned tie tiers under ``root``."""
 
@@ -86,12 +95,11 @@ class CleanState:
         versioned.write_version(merged, self.root, batch_id, partition_by=["month"])
         return touched
 
-    def rows_at(self, touched: DataFrame, batch_id: int) -> DataFrame:
-        """Current clean rows of the touched keys, after batch ``batch_id``."""
+    def tiers_at(self, touched: DataFrame, batch_id: int) -> DataFrame:
+        """Tiers of the touched keys, after batch ``batch_id``."""
         tiers = versioned.read_versions(self.spark, self.root, TIER_SCHEMA, before=batch_id + 1)
-        tiers = versioned.newest(tiers.join(touched, [*KEYS, "month"], "left_semi"), KEYS)
-        return kept_rows(tiers)
+        return versioned.newest(tiers.join(touched, [*KEYS, "month"], "left_semi"), KEYS)
 
-
-def stage_batch(batch: DataFrame, transformers: DataFrame, sensor_channels: DataFrame) -> DataFrame:
-    return prepare_readings(batch, transformers, sensor_channels)
+    def rows_at(self, touched: DataFrame, batch_id: int) -> DataFrame:
+        """Current clean rows of the touched keys, after batch ``batch_id``."""
+        return kept_rows(self.tiers_at(touched, batch_id))

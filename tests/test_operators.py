@@ -136,6 +136,30 @@ def test_posterior_mode_is_a_minimum(spark):
         assert _objective(theta + step, xtx, xty, yty, n, trend_len) >= best - 1e-9
 
 
+def test_minimum_equals_coordinate_descent():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(300, 12))
+    q, c = x.T @ x + np.eye(12), x.T @ (x @ np.where(np.arange(12) % 3, 0.0, 1.0) + rng.normal(size=300))
+    weight = np.where(np.arange(12) < 2, 0.0, 40.0)
+    found, _, settled = additive.minimise_with_signs(q, c, weight, np.zeros(12))
+    slow = np.zeros(12)
+    for _ in range(2000):
+        for j in range(12):
+            rest = c[j] - q[j] @ slow + q[j, j] * slow[j]
+            slow[j] = np.sign(rest) * max(abs(rest) - weight[j], 0.0) / q[j, j]
+    assert settled and np.allclose(found, slow, atol=1e-8)
+    assert 0 < np.count_nonzero(found == 0)
+
+
+def test_interpolation_sorts_twice_for_any_number_of_columns(spark):
+    columns = [f"c{i}" for i in range(6)]
+    df = spark.range(10).select("id", F.lit(1).alias("k"), *[F.when(F.col("id") % 3 == 0, F.col("id") * 1.0).alias(c) for c in columns])
+    plan = interpolate.interpolate_linear(df, columns, ["k"], "id")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") <= 3
+    physical = interpolate.interpolate_linear(df, columns, ["k"], "id")._jdf.queryExecution().executedPlan().toString()
+    assert physical.count("Sort [") <= 2
+
+
 def test_additive_model_recovers_a_clean_daily_cycle(spark):
     hours = 24 * 60
     rows = []
