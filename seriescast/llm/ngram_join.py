@@ -1,11 +1,11 @@
 """Exact similarity join of texts on their sets of word runs, by groups of similar texts.
 
-Texts with equal sets count as one.  Each set is dealt into parts by hash, one part more than the
-greatest number of runs in which two linked sets can differ, so linked sets share a whole part.
-Sets are grouped by the most common of their shared parts, in groups of bounded size, and a task receives two groups whose
-members share parts.  There, the union of a group's runs bounds how many of them any member can have in
-common with a query; only groups whose bound reaches the threshold are opened and counted
-member by member.  Links leave a task as a forest, never as all pairs, and are joined to components.
+Texts with equal sets count as one.  Each set is dealt into parts by hash, more parts than there can
+be runs in which two linked sets differ, so linked sets share a number of whole parts.  Sets that share
+as many are grouped by the most common of those parts, in groups of bounded size, and a task receives
+two groups whose members share parts.  There, the union of a group's runs bounds how many of them any
+member can have in common with a query; only groups whose bound reaches the threshold are opened and
+counted member by member.  Links leave a task as a forest, never as all pairs, and are joined to components.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from seriescast.llm.staging import staged
 from seriescast.llm.textbatch import SpanHasher, Words, mix, slices, windows, words
 
 GROUP = 256
-GROWTH = 1.25
+GROWTH = 1.6
 
 
 def run_sets(found: Words, size: int) -> Iterator[np.ndarray]:
@@ -49,48 +49,66 @@ def set_name(runs: np.ndarray) -> int:
     return int(mix(np.array([mix(runs ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)]))[0].view(np.int64))
 
 
-def part_keys(runs: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the set's parts, of which two sets that reach ``percent`` similarity share one at least.
+def part_keys(runs: np.ndarray, percent: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Keys of the set's parts, by size class: the class, how many keys a linked set must share, and the keys.
 
-    The number of parts depends on the size class of the smaller set, so a set has keys for each class
-    that a smaller partner could be in.  Empty parts have keys only where too few others are filled.
+    The number of parts depends on the size class of the smaller set of a link, so a set has keys for each
+    class that a smaller partner could be in.  It exceeds the runs in which the two can differ, and every
+    part without such a run is shared.  Empty parts have keys only where too few others are filled.
     """
-    keys = []
     own = mix(runs ^ np.uint64(0x14057B7EF767814F))
     level = int(np.log(len(runs)) / np.log(GROWTH)) + 1
     while level >= 0:
         low, above = int(np.ceil(GROWTH**level)), int(np.ceil(GROWTH ** (level + 1)))
         if low <= len(runs):
             differ = (above - 1) * (100 - percent) // percent
-            parts = differ + 1 + differ // 10
+            parts = differ + 1 + differ // 5
             part = (runs >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
             starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-            place = part[starts] + np.uint64(level << 40)
-            keys.append(mix(np.add.reduceat(own, starts) + mix(place)))
+            keys = mix(np.add.reduceat(own, starts) + mix(part[starts] + np.uint64(level << 40)))
             if len(starts) <= differ:
                 empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[starts])
-                keys.append(mix(mix(empty + np.uint64(level << 40))))
+                keys = np.append(keys, mix(mix(empty + np.uint64(level << 40))))
+            yield level, max(1, len(starts) - differ), keys
             if 100 * low <= percent * len(runs):
                 break
         level -= 1
-    return np.concatenate(keys)
 
 
-def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``id``, number of runs, set name and part keys of each text; a text without words has no name."""
+def signatures(docs: DataFrame, size: int) -> DataFrame:
+    """``id``, number of runs and set name of each text; a text without words has no name."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
         for batch in slices(batches, "text"):
-            counts, names, keys = [], [], []
-            for runs in run_sets(words(batch.column("text"), hasher, lower=True), size):
-                counts.append(len(runs))
-                names.append(set_name(runs) if len(runs) else None)
-                keys.append(part_keys(runs, percent).view(np.int64) if len(runs) else np.empty(0, np.int64))
-            columns = [batch.column("id"), pa.array(counts, pa.int64()), pa.array(names, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_id", "keys"])
+            sets = list(run_sets(words(batch.column("text"), hasher, lower=True), size))
+            names = [set_name(runs) if len(runs) else None for runs in sets]
+            columns = [batch.column("id"), pa.array([len(runs) for runs in sets], pa.int64()), pa.array(names, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_id"])
 
-    return docs.mapInArrow(sign, "id long, n_shingles long, set_id long, keys array<long>")
+    return docs.mapInArrow(sign, "id long, n_shingles long, set_id long")
+
+
+def set_parts(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """One row per part of every text's set: set name, key, size class and number of keys to share."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = SpanHasher()
+        for batch in slices(batches, "text", 1 << 20):
+            parts = [
+                (set_name(runs), level, need, keys)
+                for runs in run_sets(words(batch.column("text"), hasher, lower=True), size)
+                if len(runs)
+                for level, need, keys in part_keys(runs, percent)
+            ]
+            if parts:
+                names, levels, needs, keys = zip(*parts)
+                count = [len(k) for k in keys]
+                columns = [np.repeat(np.array(x, dtype=t), count) for x, t in ((names, np.int64), (levels, np.int32), (needs, np.int32))]
+                columns.append(np.concatenate(keys).view(np.int64))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["set_id", "level", "need", "key"])
+
+    return texts.select("text").mapInArrow(deal, "set_id long, level int, need int, key long")
 
 
 def packed_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -196,14 +214,15 @@ def similar_texts(
     that are null or have no words link with nothing.  Other columns are left out.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = staged(signatures(texts, size, percent), "text-signatures")
+    signed = staged(signatures(texts, size), "text-signatures")
     sets = signed.where("set_id is not null").groupBy("set_id").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
 
-    key = signed.select("set_id", F.explode("keys").alias("key"))
     same = Window.partitionBy("key")
     spans = {"low": F.min("set_id").over(same), "high": F.max("set_id").over(same), "uses": F.count("*").over(same)}
-    shared = key.withColumns(spans).where("low < high").select("set_id", "key", "uses").distinct()
+    shared = set_parts(texts, size, percent).withColumns(spans).where("low < high").drop("low", "high").distinct()
     shared = staged(shared, "shared-parts")
+    enough = shared.groupBy("set_id", "level", "need").count().where("count >= need").select("set_id", "level")
+    shared = staged(shared.join(enough, ["set_id", "level"]).select("set_id", "key", "uses"), "shared-parts")
 
     label = shared.groupBy("set_id").agg(F.max(F.struct("uses", "key"))["key"].alias("label"))
     sizes = label.groupBy("label").agg(F.ceil(F.count("*") / GROUP).alias("chunks"))
