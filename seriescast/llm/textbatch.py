@@ -1,7 +1,7 @@
 """Words, lines and their 64-bit hashes for whole batches of texts, computed with NumPy.
 
-Every function works on the UTF-8 bytes of many texts at once, so a task handles a few
-megabytes per step whatever the number or length of the texts in them.  Words are runs of
+Every function works on the UTF-8 bytes of many texts at once, so a task handles about a
+megabyte per step whatever the number or length of the texts in them.  Words are runs of
 bytes other than space, tab, line feed, vertical tab, form feed and carriage return.
 """
 
@@ -19,7 +19,7 @@ BLOCK = 1 << 16
 WHITE_SPACE = b" \t\n\v\f\r"
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each piece holds about ``limit`` bytes of text, or one longer text."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
