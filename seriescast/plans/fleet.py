@@ -13,11 +13,8 @@ KEY = "transformer_id"
 
 
 def conform(transformers: DataFrame, substations: DataFrame) -> DataFrame:
-    """Normalised serial numbers and cooling classes, with register checks.
-
-    ``substations`` has a fixed, small number of rows, so it is broadcast.
-    """
-    known = F.broadcast(substations.select("substation_id", F.lit(True).alias("_known")).dropDuplicates(["substation_id"]))
+    """Normalised serial numbers and cooling classes, with register checks."""
+    known = substations.select("substation_id", F.lit(True).alias("_known")).dropDuplicates(["substation_id"])
     out = transformers.withColumn("serial_no", normalise_code("serial_no")).withColumn("cooling", normalise_code("cooling"))
     out = out.join(known, "substation_id", "left")
     dup = F.count(F.lit(1)).over(Window.partitionBy("serial_no")) > 1
@@ -40,7 +37,7 @@ def fleet_summary(spark: SparkSession, folder: str) -> DataFrame:
     clean = load_clean_series(spark, folder)
     per_tx = clean.groupBy(KEY).agg(F.count(F.lit(1)).alias("rows"), F.min("ds").alias("first"), F.max("ds").alias("last"))
     subs = t.substations.select("substation_id", "region")
-    ids = F.broadcast(subs.select("substation_id", F.lit(True).alias("_known")))
+    ids = subs.select("substation_id", F.lit(True).alias("_known"))
     tx = (
         t.transformers.select(KEY, "substation_id")
         .join(ids, "substation_id", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriescast.operators import frames, metrics, regression
-from seriescast.plans.ingest import load_clean_series
+from seriescast.plans.ingest import checkpointed_clean_series, load_clean_series
 from seriescast.schema import COLLINEARITY_FEATURES, FORECAST_MEASURES, LOAD_CHANNELS
 
 KEY = "transformer_id"
@@ -66,6 +66,26 @@ def measured_regression(spark: SparkSession, folder: str) -> DataFrame:
     return measured_regression_frame(load_clean_series(spark, folder))
 
 
+def pooled_regression_frame(clean: DataFrame) -> DataFrame:
+    """One regression for all transformers: fitted on everyone's training rows, predicted on every row.
+
+    The model is a single row of coefficients, so it is read once and inlined.  Without a complete
+    training row there is no model, and predictions are null.
+    """
+    split = frames.with_split_boundary(_split_last(clean), [KEY])
+    train = split.where(F.col("split") == "train").withColumn("_fleet", F.lit(0))
+    model = regression.fit_linear(train, ["_fleet"], list(FORECAST_MEASURES), "OT").first()
+    predicted = F.lit(model["intercept"] if model else None).cast("double")
+    for weight, feature in zip(model["coef"] if model else [], FORECAST_MEASURES):
+        predicted = predicted + F.lit(weight) * F.col(feature)
+    return split.select(KEY, "ds", F.col("OT").alias("actual"), predicted.alias("predicted"), "split", "split_ds")
+
+
+def pooled_measured_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Job: oil temperature on measured loads with one model for the whole fleet."""
+    return pooled_regression_frame(checkpointed_clean_series(spark, folder))
+
+
 def holdout_scores(forecast: DataFrame) -> DataFrame:
     """MAE, RMSE and R-squared on the test rows of a forecast table."""
     return metrics.score(forecast.where(F.col("split") == "test"), [KEY], with_r2=True)
