@@ -97,6 +97,8 @@ def robust_estimates(vectors: DataFrame, keys: list[str], share: float, steps: i
     """Minimum covariance determinant estimates of each group, after ``steps`` concentration steps.
 
     The start is the median and the least spreads, so that far rows have no say in the first step.
+    What is joined to the rows has one row per group and is written first: its size is then known to the
+    planner, which need not shuffle the rows, and so never gathers a large group in one task.
     """
     fresh = [v ** -2 if i == j else 0.0 for i, v in enumerate(FEATURES.values()) for j in range(len(FEATURES))]
     medians = vectors.groupBy(*keys).agg(
@@ -107,7 +109,7 @@ def robust_estimates(vectors: DataFrame, keys: list[str], share: float, steps: i
         estimate = staged(estimate, "robust-estimate")
         measured = vectors.join(estimate, keys).withColumn("distance", _distance())
         near = measured.groupBy(*keys).agg(F.percentile_approx("distance", share).alias("nearest"))
-        inner = measured.join(near, keys).where(F.col("distance") <= F.col("nearest"))
+        inner = measured.join(staged(near, "nearest-share"), keys).where(F.col("distance") <= F.col("nearest"))
         estimate = _estimates(inner, keys)
     return staged(estimate, "robust-estimate")
 
@@ -145,7 +147,7 @@ def quality_rules(
     vectors = vectors.withColumn("cell", F.coalesce(F.concat(F.lit("="), "cell"), F.lit("")))
     keys = ["lang", "cell"]
     sound = vectors.where(~F.col("base_failed"))
-    enough = sound.groupBy(*keys).count().where(F.col("count") >= min_group).select(*keys)
+    enough = staged(sound.groupBy(*keys).count().where(F.col("count") >= min_group).select(*keys), "judged-groups")
     estimate = robust_estimates(sound.join(enough, keys, "left_semi"), keys, share, steps)
     judged = vectors.join(estimate, keys, "left").withColumn("distance", _distance())
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)
