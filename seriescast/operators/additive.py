@@ -16,13 +16,12 @@ How it runs on Spark:
 
 1. Per-series statistics (span, scale, smallest step, changepoint positions)
    are plain aggregates and one window over each series.
-2. Design rows are built as JVM column expressions (``array`` of doubles).
-3. ``mapInPandas`` turns each partition's rows into partial normal equations
-   (``X'X``, ``X'y``, ``y'y``, ``n``) per series; rows never leave their task.
-4. ``applyInPandas`` per series sums the few partials and solves the small
-   system by iteratively reweighted ridge steps (the L1 prior becomes a ridge
-   whose weight follows ``|delta|``; ``sigma`` has a closed-form update).
-5. The model is a DataFrame (one row per series, coefficients as arrays): it
+2. The times and values of each series meet its settings in one task, which
+   builds the design matrix in NumPy, a block of rows at a time, and reduces it
+   to normal equations.  The statistics have already placed a series' rows
+   together, so this moves nothing.
+3. The small system is solved exactly there (see ``solve_posterior_mode``).
+4. The model is a DataFrame (one row per series, coefficients as arrays): it
    joins to any frame to predict, and saves as a table.
 """
 
@@ -34,13 +33,17 @@ from dataclasses import dataclass, field
 from statistics import NormalDist
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from seriescast.functions.timecols import epoch_days, epoch_seconds
 
+#: Rows of a series whose design matrix is held at once.
+BLOCK_ROWS = 1 << 16
+
 
 @dataclass(frozen=True)
 class Seasonality:
@@ -190,61 +193,25 @@ def model_frame(stats: DataFrame, rows: DataFrame, keys, ts: str = "ds") -> Data
     return out.select(*k, *[f.name for f in _MODEL_FIELDS], "span_days", "min_step_hours")
 
 
-def design(ts_col: Column, spec: ModelSpec, prefix: str = "") -> tuple[Column, Column, Column]:
-    """Design vector of a row joined to its model settings (columns named ``prefix + field``).
-
-    Returns ``(x, trend_len, t)``: ``x`` is ``[1, t, hinges…, fourier…]``, the
-    first ``trend_len`` entries belong to the trend.
-    """
-    sec = epoch_seconds(ts_col)
-    t = (sec - F.col(prefix + "t0")) / F.col(prefix + "t_span")
-    d = sec / F.lit(86400.0)
-    hinges = F.transform(F.col(prefix + "knots"), lambda c: F.greatest(t - c, F.lit(0.0)))
-    empty = F.array().cast("array<double>")
-    parts = [F.array(F.lit(1.0), t), hinges]
-    for name, s in (("yearly", YEARLY), ("weekly", WEEKLY), ("daily", DAILY)):
-        parts.append(F.when(F.col(prefix + name), F.array(*fourier_terms(d, s))).otherwise(empty))
-    for s in spec.extra:
-        parts.append(F.array(*fourier_terms(d, s)))
-    trend_len = F.size(F.col(prefix + "knots")) + 2
-    return F.concat(*parts), trend_len, t
+def design(seconds: np.ndarray, settings: dict, spec: ModelSpec) -> np.ndarray:
+    """Design matrix ``[1, t, hinges…, fourier…]`` of one series at times given in epoch seconds."""
+    t = (seconds - settings["t0"]) / (settings["t_span"] or 1.0)
+    columns = [np.ones_like(t), t, *(np.maximum(t - c, 0.0) for c in settings["knots"])]
+    active = [s for s in (YEARLY, WEEKLY, DAILY) if settings[s.name]]
+    for s in (*active, *spec.extra):
+        for i in range(1, s.order + 1):
+            angle = seconds / 86400.0 * (2.0 * math.pi * i / s.period)
+            columns += [np.sin(angle), np.cos(angle)]
+    return np.column_stack(columns)
 
 
-def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
+def _blocks(n: int) -> list[slice]:
+    """Row ranges that keep a design matrix at some tens of megabytes however long the series is."""
+    return [slice(start, start + BLOCK_ROWS) for start in range(0, n, BLOCK_ROWS)]
 
 
 # --- normal equations -------------------------------------------------------
 
-def _partial_moments(key_names: list[str]):
-    def run(batches):
-        acc: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            for key, g in pdf.groupby(key_names, sort=False, dropna=False):
-                key = key if isinstance(key, tuple) else (key,)
-                X = np.stack(g["_x"].to_numpy())
-                y = g["_y"].to_numpy(dtype=float)
-                xtx = X.T @ X
-                xty = X.T @ y
-                if key in acc:
-                    a = acc[key]
-                    a[0] += xtx
-                    a[1] += xty
-                    a[2] += float(y @ y)
-                    a[3] += len(y)
-                else:
-                    acc[key] = [xtx, xty, float(y @ y), len(y), int(g["_trend_len"].iloc[0])]
-        if acc:
-            rows = []
-            for key, (xtx, xty, yty, n, tl) in acc.items():
-                rows.append((*key, xtx.ravel(), xty, yty, n, tl))
-            yield pd.DataFrame(rows, columns=[*key_names, "xtx", "xty", "yty", "n_fit", "trend_len"])
-
-    return run
-
-
 def minimise_with_signs(q: np.ndarray, c: np.ndarray, weight: np.ndarray, theta: np.ndarray,
                         max_steps: int = 1000) -> tuple[np.ndarray, int, bool]:
     """Minimise ``theta' q theta / 2 - c' theta + sum(weight * |theta|)`` exactly.
@@ -317,25 +284,31 @@ def solve_posterior_mode(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int, t
     return None, math.nan, solves
 
 
-def _solver(key_names: list[str]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        p = len(pdf["xty"].iloc[0])
-        xtx = np.zeros((p, p))
-        xty = np.zeros(p)
-        for a, b in zip(pdf["xtx"], pdf["xty"]):
-            xtx += np.asarray(a).reshape(p, p)
-            xty += np.asarray(b)
-        yty = float(pdf["yty"].sum())
-        n = int(pdf["n_fit"].sum())
-        tl = int(pdf["trend_len"].iloc[0])
-        theta, sigma, iters = solve_posterior_mode(xtx, xty, yty, n, tl)
-        row = {k: pdf[k].iloc[0] for k in key_names}
-        if theta is None:
-            row.update(theta=None, sigma=None, delta_scale=None, iterations=iters)
-        else:
-            lam = float(np.mean(np.abs(theta[2:tl]))) if tl > 2 else 0.0
-            row.update(theta=theta.tolist(), sigma=sigma, delta_scale=lam, iterations=iters)
-        return pd.DataFrame([row])
+def _by_series(rows: DataFrame, settings: DataFrame, keys: list[str]):
+    """Each series' rows beside its settings, whose keys get a ``_`` in front: both may stem from one table."""
+    apart = settings.withColumnsRenamed({c: f"_{c}" for c in keys})
+    return rows.groupBy(*keys).cogroup(apart.groupBy(*[f"_{c}" for c in keys]))
+
+
+def _fit_one(spec: ModelSpec, keys: list[str], schema: pa.Schema):
+    def run(rows: pa.Table, settings: pa.Table) -> pa.Table:
+        """The settings of one series with its fitted coefficients."""
+        if not settings.num_rows:
+            return schema.empty_table()
+        series = settings.to_pylist()[0]
+        seconds, y = rows["_seconds"].to_numpy(), rows["_y"].to_numpy() / series["y_scale"]
+        xtx, xty = 0.0, 0.0
+        for part in _blocks(len(y)):
+            x = design(seconds[part], series, spec)
+            xtx, xty = xtx + x.T @ x, xty + x.T @ y[part]
+        trend_len = 2 + len(series["knots"])
+        theta, sigma, solves = solve_posterior_mode(xtx, xty, float(y @ y), len(y), trend_len)
+        series |= {c: series[f"_{c}"] for c in keys}
+        series |= {"theta": None, "sigma": None, "delta_scale": None, "iterations": solves}
+        if theta is not None:
+            slopes = np.abs(theta[2:trend_len])
+            series |= {"theta": theta.tolist(), "sigma": sigma, "delta_scale": float(slopes.mean()) if len(slopes) else 0.0}
+        return pa.Table.from_pylist([series], schema=schema)
 
     return run
 
@@ -343,37 +316,51 @@ def _solver(key_names: list[str]):
 def fit_additive(train: DataFrame, keys, ts: str = "ds", value: str = "y", spec: ModelSpec = AUTO) -> DataFrame:
     """Fit one model per series on the non-null ``value`` rows of ``train``.
 
-    Series with fewer than two training values get no model row; one whose
+    Series with fewer than two training values or a null key get no model row; one whose
     solution did not settle has null ``theta``, so its predictions are null.  Returns
     ``(keys…, n, t0, t_span, y_scale, knots, yearly, weekly, daily,
     span_days, min_step_hours, theta, sigma, delta_scale, iterations)``.
     """
     k = _keys(keys)
     stats, rows = training_stats(train, k, ts, value, spec)
-    settings = model_frame(stats, rows, k, ts)
-    x, trend_len, _ = design(F.col(ts), spec)
-    design_rows = rows.select(*k, ts, value).join(settings, k).select(
-        *k, x.alias("_x"), (F.col(value) / F.col("y_scale")).alias("_y"), trend_len.alias("_trend_len")
-    )
-    key_fields = [f for f in train.schema.fields if f.name in k]
-    partial_schema = T.StructType(
-        [*key_fields,
-         T.StructField("xtx", T.ArrayType(T.DoubleType())),
-         T.StructField("xty", T.ArrayType(T.DoubleType())),
-         T.StructField("yty", T.DoubleType()),
-         T.StructField("n_fit", T.LongType()),
-         T.StructField("trend_len", T.IntegerType())]
-    )
-    partials = design_rows.mapInPandas(_partial_moments(k), partial_schema)
-    solved_schema = T.StructType(
-        [*key_fields,
+    settings = model_frame(stats, rows, k, ts).dropna(subset=k)
+    values = rows.select(*k, epoch_seconds(F.col(ts)).cast("double").alias("_seconds"), F.col(value).cast("double").alias("_y"))
+    solved = T.StructType(
+        [*settings.schema.fields,
          T.StructField("theta", T.ArrayType(T.DoubleType())),
          T.StructField("sigma", T.DoubleType()),
          T.StructField("delta_scale", T.DoubleType()),
          T.StructField("iterations", T.IntegerType())]
     )
-    solved = partials.groupBy(*k).applyInPandas(_solver(k), solved_schema)
-    return settings.join(solved, k)
+    return _by_series(values, settings, k).applyInArrow(_fit_one(spec, k, to_arrow_schema(solved)), solved)
+
+
+def _predict_one(spec: ModelSpec, width: float | None, outputs: list[str]):
+    z = None if width is None else NormalDist().inv_cdf((1.0 + width) / 2.0)
+
+    def run(rows: pa.Table, model: pa.Table) -> pa.Table:
+        """The rows of one series with their predictions."""
+        fitted = model.to_pylist()[0] if model.num_rows else {"theta": None}
+        seconds = rows["_seconds"].to_numpy()
+        found = np.full((len(outputs), len(seconds)), np.nan)
+        if fitted["theta"] is not None:
+            theta, trend_len, scale = np.array(fitted["theta"]), 2 + len(fitted["knots"]), fitted["y_scale"]
+            for part in _blocks(len(seconds)):
+                x = design(seconds[part], fitted, spec)
+                trend = scale * (x[:, :trend_len] @ theta[:trend_len])
+                seasonal = scale * (x[:, trend_len:] @ theta[trend_len:])
+                found[:3, part] = trend, seasonal, trend + seasonal
+                if z is not None:
+                    ahead = np.maximum(x[:, 1] - 1.0, 0.0)
+                    jumps = 2.0 / 3.0 * fitted["delta_scale"] ** 2 * len(fitted["knots"]) * ahead**3
+                    half = z * scale * np.sqrt(fitted["sigma"] ** 2 + jumps)
+                    found[3:, part] = found[2, part] - half, found[2, part] + half
+        out = rows.drop_columns(["_seconds"])
+        for name, column in zip(outputs, found):
+            out = out.append_column(name, pa.array(column, pa.float64(), mask=np.isnan(column)))
+        return out
+
+    return run
 
 
 def predict_additive(model: DataFrame, frame: DataFrame, keys, ts: str = "ds", spec: ModelSpec = AUTO,
@@ -387,31 +374,11 @@ def predict_additive(model: DataFrame, frame: DataFrame, keys, ts: str = "ds", s
     slope jumps, ``(2/3) * lambda^2 * S * (t-1)^3``.
     """
     k = _keys(keys)
-    fields = [f.name for f in _MODEL_FIELDS] + ["theta", "sigma", "delta_scale"]
-    m = model.select(*k, *[F.col(c).alias(f"_m_{c}") for c in fields])
-    joined = frame.join(m, k, "left")
-    x, trend_len, t = design(F.col(ts), spec, prefix="_m_")
-    joined = joined.withColumn("_x", x).withColumn("_tl", trend_len).withColumn("_t", t)
-    scale, theta = F.col("_m_y_scale"), F.col("_m_theta")
-    trend = scale * _dot(F.slice("_x", 1, F.col("_tl")), F.slice(theta, 1, F.col("_tl")))
-    seas_len = F.size("_x") - F.col("_tl")
-    seasonal = F.when(
-        seas_len > 0,
-        scale * _dot(F.slice("_x", F.col("_tl") + 1, seas_len), F.slice(theta, F.col("_tl") + 1, seas_len)),
-    ).otherwise(F.lit(0.0))
-    has = theta.isNotNull()
-    out = joined.withColumn("trend", F.when(has, trend)).withColumn("additive_terms", F.when(has, seasonal))
-    out = out.withColumn("yhat", F.col("trend") + F.col("additive_terms"))
-    extra = []
-    if interval_width is not None:
-        z = NormalDist().inv_cdf((1.0 + interval_width) / 2.0)
-        ahead = F.greatest(F.col("_t") - F.lit(1.0), F.lit(0.0))
-        sigma, lam = F.col("_m_sigma"), F.col("_m_delta_scale")
-        var = sigma * sigma + F.lit(2.0 / 3.0) * lam * lam * F.size("_m_knots") * ahead * ahead * ahead
-        half = F.lit(z) * scale * F.sqrt(var)
-        out = out.withColumn("yhat_lower", F.col("yhat") - half).withColumn("yhat_upper", F.col("yhat") + half)
-        extra = ["yhat_lower", "yhat_upper"]
-    return out.select(*frame.columns, "trend", "additive_terms", "yhat", *extra)
+    outputs = ["trend", "additive_terms", "yhat"] + ([] if interval_width is None else ["yhat_lower", "yhat_upper"])
+    rows = frame.drop(*outputs).withColumn("_seconds", epoch_seconds(F.col(ts)).cast("double"))
+    fitted = model.select(*k, *[f.name for f in _MODEL_FIELDS], "theta", "sigma", "delta_scale")
+    schema = T.StructType([f for f in rows.schema if f.name != "_seconds"] + [T.StructField(c, T.DoubleType()) for c in outputs])
+    return _by_series(rows, fitted, k).applyInArrow(_predict_one(spec, interval_width, outputs), schema)
 
 
 def future_frame(history: DataFrame, periods: int | Column = 48, keys=(), ts: str = "ds", step_hours: int = 1) -> DataFrame:
