@@ -7,8 +7,6 @@ last ``ceil(0.3 n)`` rows, as the two halves of the original study did.
 
 from __future__ import annotations
 
-from statistics import NormalDist
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -79,8 +77,7 @@ def fit_additive_model_table(clean: DataFrame, spec: ModelSpec = AUTO) -> DataFr
 
 def fit_additive_model(spark: SparkSession, folder: str) -> DataFrame:
     """Job: fitted trend and seasonal components at each training row."""
-    clean = load_clean_series(spark, folder)
-    train = _training_frame(clean)
+    train = _training_frame(checkpointed_clean_series(spark, folder))
     model = additive.fit_additive(train, [KEY], "ds", "y", AUTO)
     pred = additive.predict_additive(model, train.select(KEY, "ds"), [KEY], "ds", AUTO)
     return pred.select(KEY, "ds", "trend", "additive_terms", "yhat")
@@ -240,7 +237,3 @@ def repair_series(clean: DataFrame, channels=CHANNELS, width: float = 0.99, spec
 def clean_series(spark: SparkSession, folder: str, width: float = 0.99) -> DataFrame:
     """Job: the series with model-flagged outliers interpolated away."""
     return repair_series(checkpointed_clean_series(spark, folder), CHANNELS, width)
-
-
-def z_value(width: float) -> float:
-    return NormalDist().inv_cdf((1.0 + width) / 2.0)

@@ -1,4 +1,4 @@
-"""Readers for the telemetry tables.
+"""Readers for the telemetry tables, and a writer for results.
 
 Every table is read with its declared schema, so a malformed file fails at the
 scan instead of silently changing column types downstream.  Parquet scans get
@@ -8,6 +8,8 @@ select or filter themselves.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seriescast.schema import TABLE_SCHEMAS
@@ -66,3 +68,14 @@ class TelemetryTables:
     @property
     def sensor_channels(self) -> DataFrame:
         return self.table("sensor_channels")
+
+
+def write_results(result: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a job's forecasts, models or repaired series as a table; a rerun replaces its rows.
+
+    With ``partition_by`` only the partitions that ``result`` has rows for are replaced.
+    """
+    writer = result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
