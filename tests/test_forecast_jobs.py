@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seriescast.operators import additive
+from seriescast.functions.timecols import parse_timestamps
+from seriescast.operators import additive, frames
 from seriescast.plans import backtest, forecast, ingest, pipelines
-from seriescast.sources.tables import write_results
+from seriescast.sources.tables import read_series_csv, write_results
 from tests.conftest import assert_same_rows
 
 START = datetime.datetime(2023, 3, 1)
@@ -159,3 +160,14 @@ def test_ingest_writes_the_clean_series_and_the_quarantine(spark, folder, tmp_pa
     for path, job in zip(paths, (ingest.ingest_readings, ingest.quarantine_readings)):
         expected = job(spark, folder)
         assert_same_rows(spark.read.parquet(path).select(*expected.columns).collect(), expected.collect())
+
+
+def test_csv_becomes_a_design_matrix_with_components(spark, tmp_path):
+    path = tmp_path / "series.csv"
+    path.write_text("ds,HUFL,OT\n2023-03-01 00:00:00,1.5,30\n2023-03-01 01:00:00,,31\nnot a time,2.5,32\n")
+    rows = parse_timestamps(read_series_csv(spark, str(path), "ds string, HUFL double, OT double"))
+    trend = frames.select_series(rows, "OT", "trend").where("trend = 30")
+    table = frames.design_matrix(frames.attach_components(rows, trend, ["trend"]), ["HUFL", "trend"], "OT")
+    assert table.columns == ["ds", "const", "HUFL", "trend", "OT"]
+    expected = [(_hour(0), 1.0, 1.5, 30.0, 30.0), (_hour(1), 1.0, None, None, 31.0), (None, 1.0, 2.5, None, 32.0)]
+    assert_same_rows(table.collect(), expected)
