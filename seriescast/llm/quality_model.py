@@ -169,16 +169,20 @@ def score_quality(
     label_col: str = "quality",
     threshold: float = 0.7,
     max_rows: int = 20_000,
+    training: DataFrame | None = None,
 ) -> DataFrame:
     """Learn from ``labels`` (id and 0 or 1) what a good text looks like, and score every text.
 
+    The labelled texts are looked up in ``training``, by default ``docs`` itself.  Where ``docs`` has
+    been filtered, pass the table from before: it still has the poor texts to learn from.
+
     Returns the id, ``score`` (0 to 1; higher: label 1 is likelier) and ``predicted`` (1 from
     ``threshold`` on), one row per input row.  The driver fits the model on at most ``max_rows``
     labelled texts; labels that are null or neither 0 nor 1 are ignored, a repeated id counts once.
     Only the text enters a score.  Null texts count as empty and are scored too.  Without labels, or
     with one label only, all scores are equal.  Other columns are left out.
     """
-    x, y = labelled_features(docs, labels, id_col, text_col, label_col, max_rows)
+    x, y = labelled_features(docs if training is None else training, labels, id_col, text_col, label_col, max_rows)
     model = fit_additive(x, y)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
