@@ -1,10 +1,11 @@
-"""Licence statements in texts: exact phrases, and lines that hold nearly all words of a known statement.
-
-The second search is a set-similarity join between the lines of the corpus and a short list of
-templates.  The words of each template are ordered from the rarest in the corpus to the most common.
-A line can reach the threshold only if it holds one of the template's first few words (prefix), has
-enough distinct words (length), and enough of the template remains from the first shared word on
-(position); only lines that pass are compared in full.  Everything runs as built-in Spark functions.
+"""Licence statements in texts: exact phrases, and runs of words that hold nearly all words of a known statement.
+
+The second search is a set-similarity join between a short list of templates and overlapping blocks of
+each text's words, whatever its line breaks.  The words of each template are ordered from the rarest in
+the corpus to the most common.  A block can reach the threshold only if it holds one of the template's
+first few words (prefix), has enough distinct words (length), and enough of the template remains from
+the first shared word on (position); only blocks that pass are compared in full, and only in texts that
+hold enough of the template's words at all.  Everything runs as built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -63,20 +64,26 @@ def _phrase_places(phrase: str, words: Column) -> Column:
     return F.when(F.array_contains(words, rarest), places).otherwise(F.array().cast("array<int>"))
 
 
-def _containment(template: str, frequency: Mapping[str, int], threshold: float, lines: Column, words: Column) -> Column:
-    """The largest share of the template's words in one line, where it reaches the threshold; else 0."""
+def _containment(template: str, frequency: Mapping[str, int], threshold: float, words: Column, known: Column) -> Column:
+    """The largest share of the template's words in one block, where it reaches the threshold; else 0.
+
+    A block is twice as long as the template and begins at any of its words, so that it holds every
+    statement with up to as many words put in between.  ``known`` has the text's distinct template words.
+    """
     ordered = sorted(set(template.split(" ")), key=lambda w: (frequency.get(w, 0), w))
     need = math.ceil(threshold * len(ordered) - 1e-9)
     tokens = _literal_array(ordered)
     prefix = _literal_array(ordered[: len(ordered) - need + 1])
 
-    def passes(line: Column) -> Column:
-        first = F.array_min(F.transform(F.array_intersect(line, prefix), lambda w: F.array_position(tokens, w)))
-        return (F.size(line) >= need) & F.arrays_overlap(line, prefix) & (len(ordered) - first + 1 >= need)
+    def passes(block: Column) -> Column:
+        first = F.array_min(F.transform(F.array_intersect(block, prefix), lambda w: F.array_position(tokens, w)))
+        return (F.size(block) >= need) & F.arrays_overlap(block, prefix) & (len(ordered) - first + 1 >= need)
 
-    shares = F.transform(F.filter(lines, passes), lambda line: F.size(F.array_intersect(line, tokens)))
-    best = F.coalesce(F.array_max(shares), F.lit(0))
-    return F.when(F.arrays_overlap(words, prefix) & (best >= need), best / len(ordered)).otherwise(F.lit(0.0))
+    starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.array_contains(tokens, F.get(words, i)))
+    blocks = F.transform(starts, lambda i: F.array_distinct(F.slice(words, i + 1, 2 * len(template.split(" ")))))
+    shares = F.transform(F.filter(blocks, passes), lambda block: F.size(F.array_intersect(block, tokens)))
+    best = F.when(F.size(F.array_intersect(known, tokens)) >= need, F.array_max(shares))
+    return F.when(best >= need, best / len(ordered)).otherwise(F.lit(0.0))
 
 
 def scan_licenses(
@@ -90,15 +97,16 @@ def scan_licenses(
     """Find licence statements in every text.
 
     Words are runs of letters, digits and non-ASCII characters, A-Z taken as a-z.  ``phrases`` maps
-    words in sequence to labels; ``templates`` maps labels to statements, found in any line that holds
-    ``threshold`` of their distinct words.  Returns the id, ``n_words``, ``places`` (where phrases
+    words in sequence to labels; ``templates`` maps labels to statements, found where a run of at most
+    twice as many words holds ``threshold`` of their distinct words.  Returns the id, ``n_words``, ``places`` (where phrases
     begin, counted in words from 0), ``base_labels`` and ``labels`` (sorted arrays, of the phrases
     alone and of both searches) and ``score`` (1 with a phrase, else the largest share of a template
     that reached the threshold, else 0), one row per input row.  Null texts count as empty: no words,
     no labels.  Other columns are left out.
     """
     text = F.translate(F.coalesce(F.col(text_col), F.lit("")), UPPER, LOWER)
-    frequency = word_frequencies(docs, text, sorted({w for t in templates.values() for w in t.split(" ")}))
+    vocabulary = sorted({w for t in templates.values() for w in t.split(" ")})
+    frequency = word_frequencies(docs, text, vocabulary)
     rows = docs.select(F.col(id_col), text.alias("_text"))
     rows = rows.withColumn("_words", _words(F.col("_text")))
     words = F.col("_words")
@@ -107,9 +115,9 @@ def scan_licenses(
     rows = rows.withColumn("n_words", (F.size(words) - lead - trail).cast("long")).withColumn("_lead", lead)
     for k, phrase in enumerate(phrases):
         rows = rows.withColumn(f"_at{k}", _phrase_places(phrase, words))
-    lines = F.transform(F.split("_text", "\n"), lambda line: F.array_distinct(_words(line)))
+    rows = rows.withColumn("_known", F.array_intersect(words, _literal_array(vocabulary)))
     for k, template in enumerate(templates.values()):
-        rows = rows.withColumn(f"_share{k}", _containment(template, frequency, threshold, lines, words))
+        rows = rows.withColumn(f"_share{k}", _containment(template, frequency, threshold, words, F.col("_known")))
     places = F.concat(*[F.col(f"_at{k}") for k in range(len(phrases))])
     base = F.array_compact(F.array(*[F.when(F.size(f"_at{k}") > 0, F.lit(v)) for k, v in enumerate(phrases.values())]))
     more = F.array_compact(F.array(*[F.when(F.col(f"_share{k}") > 0, F.lit(v)) for k, v in enumerate(templates)]))
