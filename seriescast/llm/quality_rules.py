@@ -93,25 +93,41 @@ def _estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
     return sums.mapInPandas(solve, f"{kinds}, centre array<double>, precision array<double>, log_det double")
 
 
-def robust_estimates(vectors: DataFrame, keys: list[str], share: float, steps: int) -> DataFrame:
+def robust_estimates(vectors: DataFrame, keys: list[str], share: float, steps: int, min_group: int) -> DataFrame:
     """Minimum covariance determinant estimates of each group, after ``steps`` concentration steps.
 
     The start is the median and the least spreads, so that far rows have no say in the first step.
+    Groups of fewer than ``min_group`` rows, too few for a covariance, stay at the start.
     What is joined to the rows has one row per group and is written first: its size is then known to the
     planner, which need not shuffle the rows, and so never gathers a large group in one task.
     """
     fresh = [v ** -2 if i == j else 0.0 for i, v in enumerate(FEATURES.values()) for j in range(len(FEATURES))]
     medians = vectors.groupBy(*keys).agg(
-        F.array(*[F.percentile_approx(k, 0.5) for k in FEATURES]).alias("centre")
+        F.array(*[F.percentile_approx(k, 0.5) for k in FEATURES]).alias("centre"), F.count("*").alias("n")
     )
-    estimate = medians.withColumn("precision", F.array(*map(F.lit, fresh)))
+    start = staged(medians.withColumn("precision", F.array(*map(F.lit, fresh))), "first-estimate")
+    small = start.where(F.col("n") < min_group).select(*keys, "centre", "precision")
+    estimate = start.where(F.col("n") >= min_group).select(*keys, "centre", "precision")
     for _ in range(steps):
         estimate = staged(estimate, "robust-estimate")
         measured = vectors.join(estimate, keys).withColumn("distance", _distance())
         near = measured.groupBy(*keys).agg(F.percentile_approx("distance", share).alias("nearest"))
         inner = measured.join(staged(near, "nearest-share"), keys).where(F.col("distance") <= F.col("nearest"))
         estimate = _estimates(inner, keys)
-    return staged(estimate, "robust-estimate")
+    return staged(estimate.select(*keys, "centre", "precision").unionByName(small), "robust-estimate")
+
+
+def _cells(names: DataFrame, min_group: int) -> DataFrame:
+    """The group in which each language and source is judged, given its number ``n`` of sound texts.
+
+    That is the source's own if it is large enough, else one for the language's small sources, else one
+    for all that is left of any language.
+    """
+    own = F.col("n") >= min_group
+    rest = names.where(~own).groupBy("lang").agg(F.sum("n").alias("rest"))
+    cell = F.when(own, F.to_json(F.struct("lang", "source"))).when(F.col("rest") >= min_group, F.to_json(F.struct("lang")))
+    found = names.join(rest, "lang", "left").select("lang", "source", F.coalesce(cell, F.lit("")).alias("cell"))
+    return staged(found, "groups")
 
 
 def quality_rules(
@@ -132,23 +148,19 @@ def quality_rules(
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_percent`` percent of
     them inside repeated runs.  ``distance``: squared Mahalanobis distance from the robust estimate of
     the text's language and source, fitted on the texts that pass the limits; ``kept`` is false where
-    it exceeds ``cutoff`` or the limits fail.  Sources with fewer than ``min_group`` texts in a language
-    are judged together; where those are fewer still, the distance is null and only the limits count.
+    it exceeds ``cutoff`` or the limits fail.  Sources with fewer than ``min_group`` such texts in a
+    language are judged together; where those are fewer still, together with those of other languages;
+    and where even these are fewer, by their medians and the least spreads.  The distance is null only
+    if no text of the group passes the limits.
     Null texts count as empty, a null language or source as the empty name; repeated rows are judged
     alike; other columns are left out.
     """
     vectors = staged(text_vectors(docs, id_col, text_col, lang_col, source_col), "text-vectors")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     vectors = vectors.withColumn("base_failed", failed)
-    sound = vectors.where(~F.col("base_failed"))
-    large = sound.groupBy("lang", "source").count().where(F.col("count") >= min_group)
-    large = staged(large.select("lang", "source", F.col("source").alias("cell")), "large-groups")
-    vectors = vectors.join(large, ["lang", "source"], "left")
-    vectors = vectors.withColumn("cell", F.coalesce(F.concat(F.lit("="), "cell"), F.lit("")))
-    keys = ["lang", "cell"]
-    sound = vectors.where(~F.col("base_failed"))
-    enough = staged(sound.groupBy(*keys).count().where(F.col("count") >= min_group).select(*keys), "judged-groups")
-    estimate = robust_estimates(sound.join(enough, keys, "left_semi"), keys, share, steps)
-    judged = vectors.join(estimate, keys, "left").withColumn("distance", _distance())
+    names = vectors.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"))
+    vectors = vectors.join(_cells(staged(names, "group-sizes"), min_group), ["lang", "source"])
+    estimate = robust_estimates(vectors.where(~F.col("base_failed")), ["cell"], share, steps, min_group)
+    judged = vectors.join(estimate, "cell", "left").withColumn("distance", _distance())
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)
     return judged.select(F.col("id").alias(id_col), *KEPT_COUNTS, "base_failed", kept.alias("kept"), "distance")
