@@ -381,15 +381,17 @@ def predict_additive(model: DataFrame, frame: DataFrame, keys, ts: str = "ds", s
     return _by_series(rows, fitted, k).applyInArrow(_predict_one(spec, interval_width, outputs), schema)
 
 
-def future_frame(history: DataFrame, periods: int | Column = 48, keys=(), ts: str = "ds", step_hours: int = 1) -> DataFrame:
+def future_frame(history: DataFrame, periods: int | Column = 48, keys=(), ts: str = "ds", step_hours: int = 1,
+                 per_series: Sequence[str] = ()) -> DataFrame:
     """History timestamps of each series plus ``periods`` further hourly steps.
 
-    ``history`` is unique on ``(keys…, ts)``.  ``periods`` may be a column of the per-series extent.  ``is_future`` marks
+    ``history`` is unique on ``(keys…, ts)``.  ``periods`` may be an expression over the
+    ``per_series`` columns of ``history``, which have one value in each series.  ``is_future`` marks
     the added rows; ``periods = 0`` gives the history only.
     """
     k = _keys(keys)
     hist = history.select(*k, ts).withColumn("is_future", F.lit(False))
-    last = history.groupBy(*k).agg(F.max(ts).alias("_last"))
+    last = history.groupBy(*k).agg(F.max(ts).alias("_last"), *[F.first(c).alias(c) for c in per_series])
     p = periods if isinstance(periods, Column) else F.lit(int(periods))
     step = F.expr(f"INTERVAL {int(step_hours)} HOUR")
     future = last.where(p > 0).select(

@@ -44,7 +44,8 @@ def covariance_moments(df: DataFrame, keys, columns: Sequence[str], prefix: str
     return rows.groupBy(*_keys(keys)).agg(*aggs)
 
 
-def _cov_matrix(row, columns: Sequence[str], prefix: str = "") -> np.ndarray:
+def covariance_matrix(row, columns: Sequence[str], prefix: str = "") -> np.ndarray:
+    """The population covariance matrix of some of the columns of a row of ``covariance_moments``."""
     k = len(columns)
     c = np.zeros((k, k))
     for i, a in enumerate(columns):
@@ -69,7 +70,7 @@ def min_norm_solve(cxx: np.ndarray, cxy: np.ndarray) -> np.ndarray:
 
 def ols_from_moments(row, features: Sequence[str], target: str, prefix: str = "") -> tuple[float, np.ndarray]:
     cols = [*features, target]
-    c = _cov_matrix(row, cols, prefix)
+    c = covariance_matrix(row, cols, prefix)
     k = len(features)
     b = min_norm_solve(c[:k, :k], c[:k, k])
     means = np.array([float(row[f"{prefix}mean_{f}"]) for f in features])
@@ -85,7 +86,7 @@ def vif_from_cov(c: np.ndarray) -> list[float | None]:
     k = c.shape[0]
     out: list[float | None] = []
     for j in range(k):
-        cjj = c[j, j]
+        cjj = float(c[j, j])
         if not cjj > 0:
             out.append(None)
             continue
@@ -163,7 +164,7 @@ def vif(df: DataFrame, keys, features: Sequence[str]) -> DataFrame:
         for pdf in batches:
             rows = []
             for r in pdf.to_dict("records"):
-                for f, v in zip(feats, vif_from_cov(_cov_matrix(r, feats))):
+                for f, v in zip(feats, vif_from_cov(covariance_matrix(r, feats))):
                     rows.append({**{c: r[c] for c in k}, "feature": f, "vif": v})
             yield pd.DataFrame(rows, columns=[*k, "feature", "vif"])
 
@@ -181,7 +182,7 @@ def pca_variance(df: DataFrame, keys, features: Sequence[str]) -> DataFrame:
         for pdf in batches:
             rows = []
             for r in pdf.to_dict("records"):
-                for i, v in enumerate(pca_ratios(_cov_matrix(r, feats)), start=1):
+                for i, v in enumerate(pca_ratios(covariance_matrix(r, feats)), start=1):
                     rows.append({**{c: r[c] for c in k}, "component": i, "ratio": v})
             yield pd.DataFrame(rows, columns=[*k, "component", "ratio"])
 
@@ -206,7 +207,7 @@ def collinearity_report(df: DataFrame, keys, features: Sequence[str]) -> DataFra
         for pdf in batches:
             rows = []
             for r in pdf.to_dict("records"):
-                c = _cov_matrix(r, feats)
+                c = covariance_matrix(r, feats)
                 for i, (f, v, p) in enumerate(zip(feats, vif_from_cov(c), pca_ratios(c)), start=1):
                     rows.append({**{c_: r[c_] for c_ in k}, "position": i, "feature": f, "vif": v, "pc_variance_ratio": p})
             yield pd.DataFrame(rows, columns=[*k, "position", "feature", "vif", "pc_variance_ratio"])
@@ -238,10 +239,10 @@ def select_features(df: DataFrame, keys, candidates: Sequence[str], target: str,
         for pdf in batches:
             rows = []
             for r in pdf.to_dict("records"):
-                ctr = _cov_matrix(r, cols, "tr_")
+                ctr = covariance_matrix(r, cols, "tr_")
                 te_n = r.get("te_n")
                 has_test = te_n is not None and not pd.isna(te_n) and int(te_n) > 0
-                cte = _cov_matrix(r, cols, "te_") if has_test else None
+                cte = covariance_matrix(r, cols, "te_") if has_test else None
                 best = None
                 for s in subsets:
                     idx = [cands.index(f) for f in s]

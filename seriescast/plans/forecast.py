@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seriescast.operators import additive, frames, interpolate, metrics
+from seriescast.operators import additive, frames, interpolate
 from seriescast.operators.additive import AUTO, FIXED, ModelSpec
 from seriescast.plans.ingest import checkpointed_clean_series, load_clean_series
+from seriescast.plans.results import publish
 from seriescast.schema import CHANNELS, FORECAST_MEASURES
+from seriescast.session import run_folder
+from seriescast.sources.tables import read_series_csv, store, write_series_csv
 
 KEY = "transformer_id"
 
@@ -54,14 +57,12 @@ def direct_forecast_frame(clean: DataFrame, spec: ModelSpec = FIXED) -> DataFram
     )
 
 
-def direct_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Job: oil temperature forecast from its own history with the fixed-seasonality model."""
-    return direct_forecast_frame(checkpointed_clean_series(spark, folder))
+def direct_forecast(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Job: oil temperature forecast from its own history with the fixed-seasonality model.
 
-
-def direct_forecast_scores(forecast: DataFrame) -> DataFrame:
-    """Test MAE and RMSE per transformer of a forecast table."""
-    return metrics.score(forecast.where(F.col("split") == "test"), [KEY])
+    Writes the tables ``forecast`` and ``scores`` to ``out``.
+    """
+    return publish(spark, out, "direct-forecast", direct_forecast_frame(checkpointed_clean_series(spark, folder)))
 
 
 def _training_frame(clean: DataFrame) -> DataFrame:
@@ -75,10 +76,10 @@ def fit_additive_model_table(clean: DataFrame, spec: ModelSpec = AUTO) -> DataFr
     return additive.fit_additive(_training_frame(clean), [KEY], "ds", "y", spec)
 
 
-def fit_additive_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Job: fitted trend and seasonal components at each training row."""
+def fit_additive_model(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Job: fitted trend and seasonal components at each training row; the model goes to the table ``model`` in ``out``."""
     train = _training_frame(checkpointed_clean_series(spark, folder))
-    model = additive.fit_additive(train, [KEY], "ds", "y", AUTO)
+    model = store(additive.fit_additive(train, [KEY], "ds", "y", AUTO), out or run_folder(spark, "additive-model"), "model")
     pred = additive.predict_additive(model, train.select(KEY, "ds"), [KEY], "ds", AUTO)
     return pred.select(KEY, "ds", "trend", "additive_terms", "yhat")
 
@@ -115,21 +116,41 @@ def operational_forecast(clean: DataFrame, periods: int = 48, interval_width: fl
     return additive.predict_additive(model, frame, [KEY], "ds", spec, interval_width=interval_width)
 
 
-def predict_additive(spark: SparkSession, folder: str, periods: int = 48) -> DataFrame:
+def predict_additive(spark: SparkSession, folder: str, periods: int = 48, out: str | None = None) -> DataFrame:
     """Job: operational forecast from the whole clean history, ``periods`` hours ahead.
 
-    Transformers that cannot be fitted keep their rows, with null predictions.
+    Transformers that cannot be fitted keep their rows, with null predictions.  The run's table ``forecast``
+    in ``out`` has one row per transformer and hour.
     """
     pred = operational_forecast(checkpointed_clean_series(spark, folder), periods)
-    return pred.select(KEY, "ds", "trend", "additive_terms", "yhat")
+    columns = pred.select(KEY, "ds", "trend", "additive_terms", "yhat")
+    return store(columns, out or run_folder(spark, "additive-forecast"), "forecast")
 
 
-def series_tail(spark: SparkSession, folder: str, rows: int = 5, periods: int = 48) -> DataFrame:
+def holdout_horizon(clean: DataFrame, spec: ModelSpec = AUTO) -> DataFrame:
+    """The hours after each transformer's training rows, as many as it has test rows, with their forecast.
+
+    The model knows the training rows only.  Its prediction frame goes on by the hours of the test part,
+    and the horizon is the tail of that frame; where hours are missing from the test part, the two
+    differ in time though not in length.
+    """
+    split = train_rows(clean.select(KEY, "ds", "OT"), "test")
+    train = split.where(F.col("split") == "train")
+    test_rows = (F.col("n") - frames.train_rows_by_test_fraction(F.col("n"), 0.3)).alias("horizon")
+    lengths = split.select(KEY, test_rows).distinct()
+    frame = additive.future_frame(train.join(lengths, KEY), F.col("horizon"), [KEY], per_series=["horizon"])
+    tail = frames.series_tail(frame.join(lengths, KEY), F.col("horizon"), [KEY])
+    return additive.predict_additive(fit_on_split(split, "OT", spec), tail.select(KEY, "ds"), [KEY], "ds", spec).select(KEY, "ds", "yhat")
+
+
+def series_tail(spark: SparkSession, folder: str, rows: int = 5, periods: int = 48, out: str | None = None) -> DataFrame:
     """Job: the last ``rows`` clean readings of each transformer and the ``periods`` hours forecast after them.
 
-    ``position`` counts a transformer's returned rows from 1; ``yhat`` is null where there is no fit.
+    ``position`` counts a transformer's returned rows from 1; ``yhat`` is null where there is no fit.  The
+    table ``holdout`` in ``out`` has the same cut for a check against known values: see ``holdout_horizon``.
     """
     clean = checkpointed_clean_series(spark, folder)
+    store(holdout_horizon(clean), out or run_folder(spark, "series-tail"), "holdout")
     forecast = operational_forecast(clean, periods).select(KEY, "ds", "is_future", "yhat")
     tail = frames.series_tail(clean, rows, [KEY], "ds").select(KEY, "ds", *CHANNELS, F.lit(True).alias("_tail"))
     both = forecast.join(tail, [KEY, "ds"], "left").where(F.col("is_future") | F.col("_tail"))
@@ -234,6 +255,22 @@ def repair_series(clean: DataFrame, channels=CHANNELS, width: float = 0.99, spec
     return filled.select(KEY, "channel", "ds", "raw", "value", "was_anomaly")
 
 
-def clean_series(spark: SparkSession, folder: str, width: float = 0.99) -> DataFrame:
-    """Job: the series with model-flagged outliers interpolated away."""
-    return repair_series(checkpointed_clean_series(spark, folder), CHANNELS, width)
+def clean_series(spark: SparkSession, folder: str, width: float = 0.99, out: str | None = None) -> DataFrame:
+    """Job: the series with model-flagged outliers interpolated away, written as the table ``repaired`` in ``out``."""
+    repaired = repair_series(checkpointed_clean_series(spark, folder), CHANNELS, width)
+    return store(repaired, out or run_folder(spark, "clean-series"), "repaired")
+
+
+def repaired_wide(clean: DataFrame, channels=CHANNELS, width: float = 0.99) -> DataFrame:
+    """The repaired values of ``channels`` side by side, one row per clean row."""
+    repaired = repair_series(clean, channels, width)
+    values = [F.max(F.when(F.col("channel") == c, F.col("value"))).alias(c) for c in channels]
+    return repaired.groupBy(KEY, "ds").agg(*values)
+
+
+def training_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Job: the repaired hourly series as CSV files with a header in ``csv`` under ``out``, read back with declared types."""
+    path = f"{out or run_folder(spark, 'training-csv')}/csv"
+    series = repaired_wide(checkpointed_clean_series(spark, folder))
+    write_series_csv(series, path)
+    return read_series_csv(spark, path, series.schema)

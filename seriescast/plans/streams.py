@@ -34,6 +34,7 @@ from seriescast.session import run_folder, shared_dir
 from seriescast.sources.tables import TelemetryTables
 from seriescast.streaming import versioned
 from seriescast.streaming.clean_state import CleanState, accepted_rows, kept_rows, resolve_tiers, with_conflicts
+from seriescast.streaming.recent_hours import resolved_hours
 
 KEY = "transformer_id"
 
@@ -66,9 +67,9 @@ def _ensure_versions(spark: SparkSession, root: str, schema: T.StructType) -> No
         versioned.init_versions(spark, root, schema)
 
 
-def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
     """Process everything available now, in micro-batches, then stop."""
-    query = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = stream.writeStream.outputMode(mode).foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
@@ -104,12 +105,13 @@ class _Job:
 
 
 def _derived(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    df = spark.read.schema(versioned.with_batch_id(T.StructType([*schema.fields, T.StructField(versioned.MARKER, T.BooleanType())]))).parquet(root)
+    df = spark.read.schema(versioned.with_batch_id(_schema_with_marker(schema))).parquet(root)
     return versioned.newest(df, keys)
 
 
 def _schema_with_marker(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(versioned.MARKER, T.BooleanType())])
+    fields = [f for f in schema.fields if f.name != versioned.MARKER]
+    return T.StructType([*fields, T.StructField(versioned.MARKER, T.BooleanType())])
 
 
 # --- clean series table -------------------------------------------------------------
@@ -140,10 +142,9 @@ def stream_readings_to_table(spark: SparkSession, folder: str, work: str | None
 
 # --- hourly substation totals -----------------------------------------------------------
 
-HOURLY_SCHEMA = T.StructType(
-    [T.StructField("substation_id", T.LongType()), T.StructField("ds", T.TimestampNTZType()),
-     T.StructField("transformers", T.LongType()), *[T.StructField(c, T.DoubleType()) for c in LOAD_CHANNELS],
-     T.StructField("ot_mean", T.DoubleType()), T.StructField("ot_max", T.DoubleType())]
+HOUR_SCHEMA = T.StructType(
+    [T.StructField(KEY, T.LongType()), T.StructField("substation_id", T.LongType()), T.StructField("ds", T.TimestampNTZType()),
+     *[T.StructField(c, T.DoubleType()) for c in CHANNELS], T.StructField(versioned.MARKER, T.BooleanType())]
 )
 
 
@@ -151,24 +152,24 @@ def stream_substation_hourly(spark: SparkSession, folder: str, work: str | None
                              landing: str | None = None, pattern: str = "readings.parquet", max_files: int | None = None) -> DataFrame:
     """Job: hourly substation totals maintained from the stream, rows later than 48 hours ignored.
 
-    Only hours touched by a batch are re-aggregated; an hour older than the
-    lateness limit can no longer be touched, so its state is never read again.
+    Readings arrive in order of ``received_at``.  What a correction can still reach is held in Spark's state
+    store and leaves it past the lateness limit (see ``streaming.recent_hours``); resolved hours are written as
+    each batch changes them, and the totals are those of the hours as they stand.
     """
-    job = _Job(spark, folder, work, "substation-hourly")
-    root = f"{job.work}/hourly"
-    _ensure_versions(spark, root, _schema_with_marker(HOURLY_SCHEMA))
+    job_folder = work or run_folder(spark, "substation-hourly")
+    root = f"{job_folder}/hours"
+    _ensure_versions(spark, root, HOUR_SCHEMA)
+    tables = TelemetryTables(spark, folder)
+    stream = reading_stream(spark, landing or folder, pattern, max_files)
+    staged = prepare_readings(stream, tables.transformers, tables.sensor_channels)
+    on_time = accepted_rows(staged.where(hours_between(F.col("ds_ts"), F.col("received_at")) <= lateness_hours))
+    hours = resolved_hours(on_time, lateness_hours).withColumn(versioned.MARKER, ~F.col("kept")).drop("kept")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        staged = job.stage(batch)
-        on_time = staged.where(hours_between(F.col("ds_ts"), F.col("received_at")) <= lateness_hours)
-        touched = job.state.upsert(accepted_rows(on_time), batch_id)
-        hours = touched.select("ds", "month").distinct()
-        rows = job.touched_rows(hours, batch_id, ["ds", "month"])
-        out = versioned.with_markers(substation_hourly(rows), hours, ["ds"])
-        versioned.write_version(out, root, batch_id)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        versioned.write_version(batch, root, batch_id)
 
-    job.run(process, landing or folder, pattern, max_files)
-    return _derived(spark, root, HOURLY_SCHEMA, ["ds"])
+    run_until_caught_up(hours, write, f"{job_folder}/checkpoint", "update")
+    return substation_hourly(_derived(spark, root, HOUR_SCHEMA, [KEY, "ds"]))
 
 
 # --- last known values ------------------------------------------------------------------

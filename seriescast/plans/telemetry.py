@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriescast.functions.timecols import epoch_seconds, parse_hour_text
-from seriescast.operators import frames, interpolate, stats
+from seriescast.operators import frames, interpolate, periods, stats
 from seriescast.plans.ingest import load_clean_series
 from seriescast.schema import CHANNELS, LOAD_CHANNELS
 from seriescast.sources.tables import TelemetryTables
@@ -37,6 +37,11 @@ def channel_profile(spark: SparkSession, folder: str) -> DataFrame:
     return stats.channel_profile(load_clean_series(spark, folder), CHANNELS, [KEY])
 
 
+def dominant_periods(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The ``k`` strongest recurring periods of each transformer's channels, to choose its model's seasonalities."""
+    return periods.dominant_periods(load_clean_series(spark, folder), CHANNELS, [KEY], k=k)
+
+
 def hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean value of each channel per transformer and hour of day."""
     clean = load_clean_series(spark, folder).withColumn("hour_of_day", F.hour("ds"))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seriescast.schema import TABLE_SCHEMAS
 
+HOUR_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``{folder}/{name}.parquet`` with the declared schema of ``name``."""
@@ -31,7 +33,7 @@ def read_series_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     types, which costs an extra pass over the data and should stay a tool for
     exploration.
     """
-    reader = spark.read.option("header", True)
+    reader = spark.read.option("header", True).option("timestampNTZFormat", HOUR_FORMAT)
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
@@ -39,6 +41,15 @@ def read_series_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.csv(path)
 
 
+def write_series_csv(series: DataFrame, path: str) -> None:
+    """Write a keyed series as a new folder of CSV files, each with a header.
+
+    Hours are wall-clock times without a zone, nulls are empty fields, and doubles have all their digits, so
+    ``read_series_csv`` with the schema of ``series`` gives the same rows in any session time zone.
+    """
+    series.write.option("header", True).option("timestampNTZFormat", HOUR_FORMAT).csv(path)
+
+
 class TelemetryTables:
     """The telemetry tables of one folder, read lazily."""
 
@@ -70,6 +81,16 @@ class TelemetryTables:
         return self.table("sensor_channels")
 
 
+def store(result: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a job's result as the new table ``name`` in ``folder`` and return the table read back.
+
+    It is an error if the table exists, so a run never takes the place of an earlier one.
+    """
+    path = f"{folder.rstrip('/')}/{name}"
+    result.write.partitionBy(*partition_by).parquet(path)
+    return result.sparkSession.read.schema(result.schema).parquet(path).select(*result.columns)
+
+
 def write_results(result: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a job's forecasts, models or repaired series as a table; a rerun replaces its rows.
 

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from seriescast.functions.timecols import hours_between, parse_hour_text
 from seriescast.plans import ingest, streams
+from seriescast.plans.telemetry import substation_hourly
 from seriescast.schema import CHANNELS, READINGS
 
 from .conftest import assert_same_rows
@@ -35,6 +39,33 @@ def test_streams_read_a_folder_in_several_batches_and_resume(spark, tables, tmp_
     assert streams.stream_quarantine_counts(spark, tables).count() > 0
 
 
+def test_substation_totals_over_batches_with_a_restart(spark, tables, tmp_path):
+    """Four files in order of arrival, the last one only after a stop, equal one batch over the readings in time."""
+    readings = spark.read.schema(READINGS).parquet(f"{tables}/readings.parquet").toPandas().sort_values("received_at")
+    landing, work = tmp_path / "landing", str(tmp_path / "work")
+    landing.mkdir()
+    size = -(-len(readings) // 4)
+    for i in range(4):
+        if i == 3:
+            streams.stream_substation_hourly(spark, tables, work, landing=str(landing), pattern="*.parquet", max_files=1)
+        path = landing / f"part-{i}.parquet"
+        readings[i * size : (i + 1) * size].to_parquet(path, coerce_timestamps="us", index=False)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))  # files are read in order of their time
+    got = streams.stream_substation_hourly(spark, tables, work, landing=str(landing), pattern="*.parquet", max_files=1)
+    registers = [spark.read.parquet(f"{tables}/{name}.parquet") for name in ("transformers", "sensor_channels")]
+    rows = spark.read.schema(READINGS).parquet(f"{tables}/readings.parquet")
+    in_time = rows.where(hours_between(parse_hour_text("ds"), F.col("received_at")) <= 48)
+    assert_same_rows(got.collect(), substation_hourly(ingest.clean_series(in_time, *registers)).collect())
+
+    # What is left in the state store can still be corrected: two days and the hour of disorder.
+    state = spark.read.format("statestore").load(f"{work}/checkpoint").select("value.*").collect()
+    assert state
+    for row in state:
+        binary = next(v for v in row.asDict(recursive=True)["groupState"].values() if v is not None)
+        held = pa.ipc.open_stream(binary).read_pandas()
+        assert held["seconds"].max() - held["seconds"].min() <= 50 * 3600
+
+
 def _reading(transformer: int, hour: str, value: float, received: dt.datetime) -> tuple:
     row = dict.fromkeys(READINGS.fieldNames())
     row |= {"transformer_id": transformer, "substation_id": 1, "ds": hour, "received_at": received, "feed": "scada"}
