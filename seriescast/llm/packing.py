@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,38 +28,69 @@ from seriescast.llm.staging import staged
 from seriescast.llm.textbatch import slices
 
 GROUP = 4096
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+LATIN = "\u0370"  # the first character after the Latin letters and the marks that go on them
 
 
 class WordIds(dict):
-    """Packed ids by word, for tokenizers that drop white space: each word is encoded once and remembered."""
+    """Packed ids by word, for tokenizers that drop white space: each word is encoded once and remembered.
 
-    def __init__(self, tokenizer_file: str, cache_size: int = 700_000) -> None:
+    Words are first taken apart as the tokenizer does, after which far fewer differ.  That is done for Latin
+    script, where lower case is the same for every character on its own; other words are encoded as they are.
+    """
+
+    def __init__(self, tokenizer_file: str, cache_bytes: int = 256 << 20) -> None:
         super().__init__()
-        self.tokenizer, self.cache_size = Tokenizer.from_file(tokenizer_file), cache_size
+        self.tokenizer, self.cache_bytes, self.held = Tokenizer.from_file(tokenizer_file), cache_bytes, 0
+        self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         probe = "a b\nc"
         apart = [i for part in re.split("[ \n]", probe) for i in self.ids(part)]
         if self.ids(probe) != apart:
             raise ValueError(f"{tokenizer_file} keeps white space, so texts can't be encoded by word")
+        samples = "It's WE'LL--'re x2y34 _a_b ''S caf\u00c9e\u0301 \u00b2\u00bd..."
+        self.by_part = all(self.ids(w) == [i for part in self.parts(w) for i in self.ids(part)] for w in samples.split(" "))
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def parts(self, word: str) -> list[str]:
+        """The runs of letters, single digits and runs of marks that are encoded one by one."""
+        low = word.lower()
+        if low.isalpha():
+            return [low]
+        if any(token in low for token in self.special):
+            return [word]
+        return PARTS.findall(unicodedata.normalize("NFC", word).lower())
+
     def __missing__(self, word: str) -> bytes:
-        packed = self[word] = array("I", self.ids(word)).tobytes()
+        parts = self.parts(word) if self.by_part and (word.isascii() or max(word) < LATIN) else [word]
+        if parts == [word]:
+            packed = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        else:
+            packed = b"".join([self[part] for part in parts])
+        self[word] = packed
+        self.held += len(word) + len(packed) + 150  # two objects and their place in the table
         return packed
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as unsigned 32-bit integers."""
-        if len(self) > self.cache_size:
+        if self.held > self.cache_bytes:
             self.clear()
+            self.held = 0
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_file: str) -> WordIds:
+    """The words known to this worker process, which one task leaves to the next."""
+    return WordIds(tokenizer_file)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, length: int) -> DataFrame:
     """The pieces of every text (``id``, ``text``): number, start, length and CRC-32 of the packed ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordIds(tokenizer_file), array("I", [end_id]).tobytes()
+        words, end = word_ids(tokenizer_file), array("I", [end_id]).tobytes()
         for batch in slices(batches, "text"):
             rows = []
             for key, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
@@ -94,6 +128,28 @@ def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
+def _smallest_pair(size: int, small: np.ndarray, sizes: np.ndarray, bins: np.ndarray, room: np.ndarray) -> np.ndarray | None:
+    """Of all pairs within a bin that are smaller than ``size`` and free enough room for it, the smallest one."""
+    small = small[np.lexsort((-sizes[small], bins[small]))]
+    # A third piece of the same size in a bin adds no pair; so a bin has few pieces left, whatever their number.
+    third = np.zeros(len(small), dtype=bool)
+    third[2:] = (sizes[small[2:]] == sizes[small[:-2]]) & (bins[small[2:]] == bins[small[:-2]])
+    small = small[~third]
+    best, least = None, size
+    for apart in range(1, len(small)):
+        a, b = small[:-apart], small[apart:]
+        same = bins[a] == bins[b]
+        if not same.any():
+            break
+        a, b = a[same], b[same]
+        both = sizes[a] + sizes[b]
+        fits = np.flatnonzero((both < least) & (both + room[bins[a]] >= size))
+        if len(fits):
+            pick = fits[np.argmin(both[fits])]
+            best, least = np.array([a[pick], b[pick]]), both[pick]
+    return best
+
+
 def _place(size: int, source: int, sizes: np.ndarray, bins: np.ndarray, room: np.ndarray) -> bool:
     """Take a piece of ``size`` out of bin ``source``: by a move, or for one or two smaller pieces.
 
@@ -116,15 +172,10 @@ def _place(size: int, source: int, sizes: np.ndarray, bins: np.ndarray, room: np
         out = single[np.argmin(sizes[single])]
         target, gone = bins[out], np.array([out])
     else:
-        small = inside[sizes[inside] < size]
-        order = small[np.lexsort((-sizes[small], bins[small]))]
-        a, b = order[:-1], order[1:]
-        both = sizes[a] + sizes[b]
-        double = np.flatnonzero((bins[a] == bins[b]) & (both < size) & (both + room[bins[a]] >= size))
-        if not len(double):
+        gone = _smallest_pair(size, inside[sizes[inside] < size], sizes, bins, room)
+        if gone is None:
             return False
-        pick = double[np.argmin(both[double])]
-        target, gone = bins[a[pick]], np.array([a[pick], b[pick]])
+        target = bins[gone[0]]
     freed = int(sizes[gone].sum())
     bins[bins == -1] = target
     bins[gone] = source
