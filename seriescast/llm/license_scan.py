@@ -24,14 +24,22 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 
 #: Statements by which works usually declare their licence, in the wording that the licences recommend.
 TEMPLATES = {
-    "apache-2": "licensed under the apache license version 2 0",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted",
-    "cc-by": "licensed under a creative commons attribution license",
-    "cc-by-nc": "licensed under cc by nc 4 0",
-    "cc-by-sa": "licensed under a creative commons attribution sharealike license",
-    "gpl-3": "licensed under the gnu general public license version 3",
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software",
-    "mpl-2": "subject to the terms of the mozilla public license version 2 0",
+    "licensed under the apache license version 2 0": "apache-2",
+    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "licensed under a creative commons attribution license": "cc-by",
+    "licensed under cc by nc 4 0": "cc-by-nc",
+    "licensed under a creative commons attribution noncommercial license": "cc-by-nc",
+    "licensed under a creative commons attribution noderivatives license": "cc-by-nd",
+    "licensed under a creative commons attribution sharealike license": "cc-by-sa",
+    "licensed under a creative commons attribution noncommercial sharealike license": "cc-by-nc-sa",
+    "licensed under the gnu general public license version 2": "gpl-2",
+    "licensed under the gnu general public license version 3": "gpl-3",
+    "licensed under the gnu lesser general public license version 2 1": "lgpl-2",
+    "licensed under the gnu lesser general public license version 3": "lgpl-3",
+    "licensed under the gnu affero general public license version 3": "agpl-3",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
+    "subject to the terms of the mozilla public license version 2 0": "mpl-2",
 }
 
 
@@ -64,26 +72,58 @@ def _phrase_places(phrase: str, words: Column) -> Column:
     return F.when(F.array_contains(words, rarest), places).otherwise(F.array().cast("array<int>"))
 
 
-def _containment(template: str, frequency: Mapping[str, int], threshold: float, words: Column, known: Column) -> Column:
-    """The largest share of the template's words in one block, where it reaches the threshold; else 0.
+def template_index(templates: Mapping[str, str], frequency: Mapping[str, int], threshold: float) -> Column:
+    """The templates as one constant array: words from the rarest on, those that a match can't all lack, and limits.
+
+    ``others`` are the words that only more specific templates add to this one's.  ``must`` are the words that no
+    match can lack: numbers, and what this one adds to less specific templates.
+    """
+    sets = {template: set(template.split(" ")) for template in templates}
+    rows = []
+    for template, label in templates.items():
+        ordered = sorted(sets[template], key=lambda w: (frequency.get(w, 0), w))
+        need = math.ceil(threshold * len(ordered) - 1e-9)
+        others = sorted(set().union(*(s - sets[template] for s in sets.values() if s > sets[template])))
+        must = {w for w in ordered if w.isdigit()}.union(*(sets[template] - s for s in sets.values() if s < sets[template]))
+        rows.append(
+            F.struct(
+                F.lit(label).alias("label"),
+                _literal_array(ordered).alias("words"),
+                _literal_array(ordered[: len(ordered) - need + 1]).alias("prefix"),
+                _literal_array(others).cast("array<string>").alias("others"),
+                _literal_array(sorted(must)).cast("array<string>").alias("must"),
+                F.lit(need).alias("need"),
+                F.lit(2 * len(template.split(" "))).alias("length"),
+            )
+        )
+    return F.array(*rows)
+
+
+def _containment(template: Column, words: Column) -> Column:
+    """The largest share of the template's words in one block of the text, null where none reaches the threshold.
 
     A block is twice as long as the template and begins at any of its words, so that it holds every
-    statement with up to as many words put in between.  ``known`` has the text's distinct template words.
+    statement with up to as many words put in between.  A block is that of a more specific template if
+    one of the words which that adds stands before the last of this one's.
     """
-    ordered = sorted(set(template.split(" ")), key=lambda w: (frequency.get(w, 0), w))
-    need = math.ceil(threshold * len(ordered) - 1e-9)
-    tokens = _literal_array(ordered)
-    prefix = _literal_array(ordered[: len(ordered) - need + 1])
+    size = F.size(template["words"])
+
+    def shared(block: Column) -> Column:
+        return F.size(F.array_intersect(block, template["words"]))
 
     def passes(block: Column) -> Column:
-        first = F.array_min(F.transform(F.array_intersect(block, prefix), lambda w: F.array_position(tokens, w)))
-        return (F.size(block) >= need) & F.arrays_overlap(block, prefix) & (len(ordered) - first + 1 >= need)
+        first = F.array_min(F.transform(F.array_intersect(block, template["prefix"]), lambda w: F.array_position(template["words"], w)))
+        return F.arrays_overlap(block, template["prefix"]) & (F.size(block) >= template["need"]) & (size - first + 1 >= template["need"])
+
+    def own(block: Column) -> Column:
+        end = F.array_max(F.transform(template["words"], lambda w: F.array_position(block, w)))
+        other = F.exists(template["others"], lambda w: F.array_position(block, w).between(1, end))
+        return ~other & (F.size(F.array_except(template["must"], block)) == 0)
 
-    starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.array_contains(tokens, F.get(words, i)))
-    blocks = F.transform(starts, lambda i: F.array_distinct(F.slice(words, i + 1, 2 * len(template.split(" ")))))
-    shares = F.transform(F.filter(blocks, passes), lambda block: F.size(F.array_intersect(block, tokens)))
-    best = F.when(F.size(F.array_intersect(known, tokens)) >= need, F.array_max(shares))
-    return F.when(best >= need, best / len(ordered)).otherwise(F.lit(0.0))
+    starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.array_contains(template["words"], F.get(words, i)))
+    blocks = F.transform(starts, lambda i: F.array_distinct(F.slice(words, i + 1, template["length"])))
+    found = F.filter(blocks, lambda block: passes(block) & (shared(block) >= template["need"]) & own(block))
+    return F.array_max(F.transform(found, shared)) / size
 
 
 def scan_licenses(
@@ -97,15 +137,16 @@ def scan_licenses(
     """Find licence statements in every text.
 
     Words are runs of letters, digits and non-ASCII characters, A-Z taken as a-z.  ``phrases`` maps
-    words in sequence to labels; ``templates`` maps labels to statements, found where a run of at most
-    twice as many words holds ``threshold`` of their distinct words.  Returns the id, ``n_words``, ``places`` (where phrases
+    words in sequence to labels; ``templates`` maps statements to labels, found where a run of at most
+    twice as many words holds ``threshold`` of their distinct words.  Where one statement has all words of
+    another, as that of the Lesser GPL has of the GPL's, a place counts for the more specific one only; numbers, such as versions, have to be there.  Returns the id, ``n_words``, ``places`` (where phrases
     begin, counted in words from 0), ``base_labels`` and ``labels`` (sorted arrays, of the phrases
     alone and of both searches) and ``score`` (1 with a phrase, else the largest share of a template
     that reached the threshold, else 0), one row per input row.  Null texts count as empty: no words,
     no labels.  Other columns are left out.
     """
     text = F.translate(F.coalesce(F.col(text_col), F.lit("")), UPPER, LOWER)
-    vocabulary = sorted({w for t in templates.values() for w in t.split(" ")})
+    vocabulary = sorted({w for t in templates for w in t.split(" ")})
     frequency = word_frequencies(docs, text, vocabulary)
     rows = docs.select(F.col(id_col), text.alias("_text"))
     rows = rows.withColumn("_words", _words(F.col("_text")))
@@ -116,12 +157,13 @@ def scan_licenses(
     for k, phrase in enumerate(phrases):
         rows = rows.withColumn(f"_at{k}", _phrase_places(phrase, words))
     rows = rows.withColumn("_known", F.array_intersect(words, _literal_array(vocabulary)))
-    for k, template in enumerate(templates.values()):
-        rows = rows.withColumn(f"_share{k}", _containment(template, frequency, threshold, words, F.col("_known")))
+    index = template_index(templates, frequency, threshold)
+    likely = F.filter(index, lambda t: F.size(F.array_intersect(F.col("_known"), t["words"])) >= t["need"])
+    shares = F.transform(likely, lambda t: F.struct(t["label"].alias("label"), _containment(t, words).alias("share")))
+    rows = rows.withColumn("_found", F.filter(shares, lambda t: t["share"].isNotNull()))
     places = F.concat(*[F.col(f"_at{k}") for k in range(len(phrases))])
     base = F.array_compact(F.array(*[F.when(F.size(f"_at{k}") > 0, F.lit(v)) for k, v in enumerate(phrases.values())]))
-    more = F.array_compact(F.array(*[F.when(F.col(f"_share{k}") > 0, F.lit(v)) for k, v in enumerate(templates)]))
-    best = F.greatest(*[F.col(f"_share{k}") for k in range(len(templates))], F.lit(0.0))
+    more, best = F.col("_found.label"), F.coalesce(F.array_max("_found.share"), F.lit(0.0))
     return rows.select(
         id_col,
         "n_words",

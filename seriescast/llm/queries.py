@@ -70,9 +70,8 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 256) -> DataFrame:
-    """The training shard of every document, stable when shards are added or removed."""
-    documents = _table(spark, folder, "documents").select("doc_id", "lang", "source", "n_chars")
-    return shard_rows(documents, [f"shard-{i:05d}" for i in range(shards)])
+    """Every document with its training shard, stable when shards are added or removed."""
+    return shard_rows(_table(spark, folder, "documents"), [f"shard-{i:05d}" for i in range(shards)])
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
