@@ -72,8 +72,8 @@ def _phrase_places(phrase: str, words: Column) -> Column:
     return F.when(F.array_contains(words, rarest), places).otherwise(F.array().cast("array<int>"))
 
 
-def template_index(templates: Mapping[str, str], frequency: Mapping[str, int], threshold: float) -> Column:
-    """The templates as one constant array: words from the rarest on, those that a match can't all lack, and limits.
+def template_index(templates: Mapping[str, str], frequency: Mapping[str, int], threshold: float) -> list[dict[str, Column]]:
+    """Each template's label, its words from the rarest on, those that a match can't all lack, and its limits.
 
     ``others`` are the words that only more specific templates add to this one's.  ``must`` are the words that no
     match can lack: numbers, and what this one adds to less specific templates.
@@ -86,20 +86,20 @@ def template_index(templates: Mapping[str, str], frequency: Mapping[str, int], t
         others = sorted(set().union(*(s - sets[template] for s in sets.values() if s > sets[template])))
         must = {w for w in ordered if w.isdigit()}.union(*(sets[template] - s for s in sets.values() if s < sets[template]))
         rows.append(
-            F.struct(
-                F.lit(label).alias("label"),
-                _literal_array(ordered).alias("words"),
-                _literal_array(ordered[: len(ordered) - need + 1]).alias("prefix"),
-                _literal_array(others).cast("array<string>").alias("others"),
-                _literal_array(sorted(must)).cast("array<string>").alias("must"),
-                F.lit(need).alias("need"),
-                F.lit(2 * len(template.split(" "))).alias("length"),
-            )
+            {
+                "label": F.lit(label),
+                "words": _literal_array(ordered),
+                "prefix": _literal_array(ordered[: len(ordered) - need + 1]),
+                "others": _literal_array(others).cast("array<string>"),
+                "must": _literal_array(sorted(must)).cast("array<string>"),
+                "need": F.lit(need),
+                "length": F.lit(2 * len(template.split(" "))),
+            }
         )
-    return F.array(*rows)
+    return rows
 
 
-def _containment(template: Column, words: Column) -> Column:
+def _containment(template: dict[str, Column], words: Column) -> Column:
     """The largest share of the template's words in one block of the text, null where none reaches the threshold.
 
     A block is twice as long as the template and begins at any of its words, so that it holds every
@@ -157,10 +157,13 @@ def scan_licenses(
     for k, phrase in enumerate(phrases):
         rows = rows.withColumn(f"_at{k}", _phrase_places(phrase, words))
     rows = rows.withColumn("_known", F.array_intersect(words, _literal_array(vocabulary)))
-    index = template_index(templates, frequency, threshold)
-    likely = F.filter(index, lambda t: F.size(F.array_intersect(F.col("_known"), t["words"])) >= t["need"])
-    shares = F.transform(likely, lambda t: F.struct(t["label"].alias("label"), _containment(t, words).alias("share")))
-    rows = rows.withColumn("_found", F.filter(shares, lambda t: t["share"].isNotNull()))
+    shares = []
+    for template in template_index(templates, frequency, threshold):
+        # Most texts lack words of every template, and these tests alone run on them.
+        likely = F.size(F.array_intersect(F.col("_known"), template["words"])) >= template["need"]
+        likely = likely & (F.size(F.array_except(template["must"], F.col("_known"))) == 0)
+        shares.append(F.when(likely, F.struct(template["label"].alias("label"), _containment(template, words).alias("share"))))
+    rows = rows.withColumn("_found", F.filter(F.array(*shares), lambda t: t["share"].isNotNull()))
     places = F.concat(*[F.col(f"_at{k}") for k in range(len(phrases))])
     base = F.array_compact(F.array(*[F.when(F.size(f"_at{k}") > 0, F.lit(v)) for k, v in enumerate(phrases.values())]))
     more, best = F.col("_found.label"), F.coalesce(F.array_max("_found.share"), F.lit(0.0))
