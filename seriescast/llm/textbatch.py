@@ -53,17 +53,18 @@ class SpanHasher:
         factors[0] = 1
         return np.cumprod(factors, dtype=np.uint64)
 
-    def _sums(self, buffer: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The running sum before each of the ascending positions ``at``."""
-        out = np.zeros(len(at), dtype=np.uint64)
+    def _sums(self, buffer: np.ndarray, *places: np.ndarray) -> list[np.ndarray]:
+        """The running sum before each of some positions; those of each array ascend."""
+        out = [np.zeros(len(at), dtype=np.uint64) for at in places]
         before, scale = 0, 1
         for start in range(0, len(buffer), BLOCK):
             part = self.byte[buffer[start : start + BLOCK]]
             part *= self.power[: len(part)]
-            part = np.cumsum(part, dtype=np.uint64) * np.uint64(scale) + np.uint64(before)
-            low, high = np.searchsorted(at, [start + 1, start + BLOCK + 1])
-            out[low:high] = part[at[low:high] - (start + 1)]
-            before, scale = int(part[-1]), scale * self.jump % (1 << 64)
+            np.cumsum(part, out=part)
+            for at, total in zip(places, out):
+                low, high = np.searchsorted(at, [start + 1, start + BLOCK + 1])
+                total[low:high] = part[at[low:high] - (start + 1)] * np.uint64(scale) + np.uint64(before)
+            before, scale = (int(part[-1]) * scale + before) % (1 << 64), scale * self.jump % (1 << 64)
         return out
 
     def __call__(self, buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -71,8 +72,8 @@ class SpanHasher:
         blocks = np.full(len(buffer) // BLOCK + 1, self.jump_back, dtype=np.uint64)
         blocks[0] = 1
         blocks = np.cumprod(blocks, dtype=np.uint64)
-        total = self._sums(buffer, ends) - self._sums(buffer, starts)
-        return mix(total * self.undo[starts % BLOCK] * blocks[starts // BLOCK] + (ends - starts).astype(np.uint64))
+        before, after = self._sums(buffer, starts, ends)
+        return mix((after - before) * self.undo[starts & (BLOCK - 1)] * blocks[starts // BLOCK] + (ends - starts).astype(np.uint64))
 
 
 @dataclass
