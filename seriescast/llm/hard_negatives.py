@@ -102,7 +102,8 @@ def first(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
 def search(anchors: DataFrame, blocks: DataFrame, k: int, window: tuple[int, int] | None = None) -> DataFrame:
     """Every anchor's best ``k`` rows of its own label, or with a ``window`` of other labels for each of its scores.
 
-    Each block of anchors meets each block of vectors of the same dimension; both have bounded size.
+    Each block of anchors meets each block of vectors of the same dimension; both have bounded size.  The copies of
+    the anchors that this takes grow with the square of the tables, so they are shuffled and never broadcast.
     """
 
     def found(anchor: np.ndarray, label: str, own: int, scores: np.ndarray, ids: np.ndarray, labels: np.ndarray, columns: np.ndarray):
@@ -147,7 +148,8 @@ def search(anchors: DataFrame, blocks: DataFrame, k: int, window: tuple[int, int
         F.explode(F.sequence(F.lit(0), F.lit(last))).alias("block"),
         *[F.col(name).alias(f"own_{name}") for name in ("ids", "labels", "scores", "columns")],
     )
-    partial = blocks.join(asked, ["size", "block"]).mapInArrow(meet, "anchor_id long, near long, vec_id long, score long")
+    met = blocks.join(asked.hint("merge"), ["size", "block"])
+    partial = met.mapInArrow(meet, "anchor_id long, near long, vec_id long, score long")
     order = Window.partitionBy("anchor_id", "near").orderBy(F.desc("score"), "vec_id")
     return partial.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 

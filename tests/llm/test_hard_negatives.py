@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from seriescast.llm.hard_negatives import hard_negatives
+from seriescast.llm.hard_negatives import hard_negatives, search, vertical, whole_rows
 
 SHAPE = "vec_id long, label int, embedding array<double>, score string, block int"
 
@@ -56,3 +56,12 @@ def test_repeated_anchors_count_once_and_empty_tables_give_nothing(spark):
     assert once == [(1, 2, 1, 3, 65536, 49152)]
     assert hard_negatives(table.limit(0), table.limit(0)).count() == 0
     assert hard_negatives(table, table.limit(0)).count() == 0
+
+
+def test_copies_of_the_anchors_do_not_pass_through_the_driver(spark, capsys):
+    table = spark.createDataFrame([(i, i % 2, [1.0, i / 64], "", 0) for i in range(40)], SHAPE)
+    blocks = vertical(whole_rows(table, "vec_id", "label", "embedding", 256), 20)
+    near = search(blocks, blocks, 3)
+    assert near.count() == 120
+    near.explain()
+    assert "Broadcast" not in capsys.readouterr().out
