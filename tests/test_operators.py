@@ -173,3 +173,18 @@ def test_additive_model_recovers_a_clean_daily_cycle(spark):
     pred = additive.predict_additive(model, df, ["k"], "ds", spec)
     err = pred.agg(F.max(F.abs(F.col("yhat") - F.col("y"))).alias("e")).first()["e"]
     assert err < 0.05
+
+
+def test_additive_fit_shuffles_once_and_follows_the_series_statistics(spark):
+    rows = [(k, START + i * HOUR, math.sin(i) * k) for k, n in ((1, 90), (2, 2), (3, 31), (4, 1)) for i in range(0, n * k, k)]
+    df = spark.createDataFrame(rows + [(1, START - HOUR, None), (None, START, 1.0), (None, START + HOUR, 2.0)], "k long, ds timestamp_ntz, y double")
+    model = additive.fit_additive(df, ["k"])
+    assert model._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    stats, places = additive.training_stats(df, ["k"])
+    names = ["k", "n", "t0", "t_span", "y_scale", "yearly", "weekly", "daily", "span_days", "min_step_hours"]
+    found = {r["k"]: r for r in model.collect()}
+    assert {k: tuple(r[c] for c in names) for k, r in found.items()} == {r["k"]: tuple(r[c] for c in names) for r in stats.dropna(subset=["k"]).collect()}
+    knots = {k: [] for k in found}
+    for r in additive.changepoints(stats, places, ["k"]).orderBy("k", "j").collect():
+        knots[r["k"]].append(r["knot_t"])
+    assert {k: r["knots"] for k, r in found.items()} == knots
