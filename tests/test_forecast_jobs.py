@@ -171,3 +171,9 @@ def test_csv_becomes_a_design_matrix_with_components(spark, tmp_path):
     assert table.columns == ["ds", "const", "HUFL", "trend", "OT"]
     expected = [(_hour(0), 1.0, 1.5, 30.0, 30.0), (_hour(1), 1.0, None, None, 31.0), (None, 1.0, 2.5, None, 32.0)]
     assert_same_rows(table.collect(), expected)
+
+
+def test_repaired_channels_are_put_side_by_side_without_another_shuffle(clean):
+    plan = forecast.repaired_wide(clean, ["OT"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("HashAggregate") and "hashpartitioning(transformer_id" in plan
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(transformer_id" in line and ", ds#" in line]
