@@ -131,14 +131,7 @@ def daily_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def stuck_value_runs(spark: SparkSession, folder: str, min_hours: int = 6) -> DataFrame:
     """Runs of at least ``min_hours`` consecutive hours where a sensor repeats one value."""
-    clean = load_clean_series(spark, folder)
-    long = clean.select(
-        KEY, "ds", F.inline(F.array(*[F.struct(F.lit(c).alias("channel"), F.col(c).alias("value")) for c in CHANNELS]))
-    )
-    runs = frames.value_runs(long, "value", [KEY, "channel"], same_value=True)
-    return runs.where(F.col("hours") >= min_hours).select(
-        KEY, "channel", "start_ds", "end_ds", "hours", F.col("first_value").alias("value")
-    )
+    return frames.repeated_values(load_clean_series(spark, folder), CHANNELS, min_hours, [KEY])
 
 
 def oil_limit_exceedances(spark: SparkSession, folder: str) -> DataFrame:

@@ -188,3 +188,16 @@ def test_additive_fit_shuffles_once_and_follows_the_series_statistics(spark):
     for r in additive.changepoints(stats, places, ["k"]).orderBy("k", "j").collect():
         knots[r["k"]].append(r["knot_t"])
     assert {k: r["knots"] for k, r in found.items()} == knots
+
+
+def test_repeated_values_are_followed_side_by_side(spark):
+    values = [(1.0, 2.0), (1.0, None), (1.0, 3.0), (5.0, 3.0), (5.0, 3.0), (None, 3.0), (5.0, 3.0), (5.0, 4.0)]
+    rows = [(k, START + (i + (i > 4) * gap) * HOUR, *v) for k, gap in ((1, 0), (2, 1)) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "k long, ds timestamp_ntz, a double, b double")
+    runs = frames.repeated_values(df, ["a", "b"], 2, ["k"])
+    long = df.selectExpr("k", "ds", "stack(2, 'a', a, 'b', b) as (channel, value)")
+    expected = frames.value_runs(long, "value", ["k", "channel"]).where("hours >= 2")
+    columns = ["k", "channel", "start_ds", "end_ds", "hours"]
+    assert sorted(map(tuple, runs.select(*columns, "value").collect())) == sorted(map(tuple, expected.select(*columns, "first_value").collect()))
+    plan = runs._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Window")  # a row for each column only after the one pass over the series
