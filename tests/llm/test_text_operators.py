@@ -175,6 +175,13 @@ def test_lines_that_share_a_passage_are_not_all_compared(spark, monkeypatch):
     assert sum(compared) < 1600
 
 
+def test_common_word_pairs_are_counted_in_every_text(spark):
+    """Texts made up for this test: each has its own words and one pair that all of them have twice."""
+    rows = [(i, f"same pair\nsame pair\nown{i} word{i}") for i in range(30_000)]
+    common = line_dedup.common_pairs(spark.createDataFrame(rows, "id long, text string"))
+    assert sorted(common[common > 0].tolist()) == [60_000]
+
+
 def test_packing_places_every_token_once(docs, empty, texts):
     file = tokenizer("word_bpe_49k.json")
     library = Tokenizer.from_file(file)
