@@ -124,8 +124,8 @@ def stream_clean_series(spark: SparkSession, landing: str, folder: str, work: st
 
     def process(batch: DataFrame, batch_id: int) -> None:
         staged = job.stage(batch).withColumn("reason", row_reason())
-        touched = job.state.upsert(accepted_rows(staged), batch_id)
-        staged = with_conflicts(staged, job.state.tiers_at(touched, batch_id))
+        job.state.upsert(accepted_rows(staged), batch_id)
+        staged = with_conflicts(staged, job.state.tiers_at(batch_id))
         staged.where(F.col("reason").isNotNull()).select(*READINGS.fieldNames(), "reason").write.mode("overwrite").parquet(
             f"{quarantine}/batch_id={batch_id}"
         )
@@ -270,7 +270,7 @@ def stream_anomaly_flags(spark: SparkSession, folder: str, work: str | None = No
 
     def process(batch: DataFrame, batch_id: int) -> None:
         touched = job.state.upsert(accepted_rows(job.stage(batch)), batch_id)
-        rows = job.state.rows_at(touched, batch_id)
+        rows = job.state.rows_at(batch_id)
         out = versioned.with_markers(score_against_model(rows, model), touched, [KEY, "ds"])
         versioned.write_version(out, root, batch_id)
 
@@ -352,7 +352,7 @@ def stream_load_forecast_accuracy(spark: SparkSession, folder: str, work: str |
 
     def process(batch: DataFrame, batch_id: int) -> None:
         touched = job.state.upsert(accepted_rows(job.stage(batch)), batch_id)
-        rows = job.state.rows_at(touched, batch_id)
+        rows = job.state.rows_at(batch_id)
         out = versioned.with_markers(forecast_pairs(rows, winners), touched, [KEY, "ds"])
         versioned.write_version(out, root, batch_id)
 

@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from seriescast.functions.timecols import month_key
 from seriescast.plans.ingest import _feed_rank, row_reason
 from seriescast.schema import CHANNELS, CLEAN_SERIES
+from seriescast.session import run_folder
+from seriescast.sources.tables import store
 from seriescast.streaming import versioned
 
 KEYS = ["transformer_id", "ds"]
@@ -85,8 +87,11 @@ class CleanState:
         return kept_rows(self.tiers())
 
     def upsert(self, accepted: DataFrame, batch_id: int) -> DataFrame:
-        """Merge a batch's accepted rows; returns the touched keys ``(transformer_id, ds, month)``."""
-        batch = resolve_tiers(accepted)
+        """Merge a batch's accepted rows; returns the touched keys ``(transformer_id, ds, month)``.
+
+        The batch's own tiers are written first, so its raw rows are parsed and resolved once.
+        """
+        batch = store(resolve_tiers(accepted), run_folder(self.spark, "batch-tiers"), "tiers")
         touched = batch.select(*KEYS, "month").distinct()
         old = versioned.read_versions(self.spark, self.root, TIER_SCHEMA, before=batch_id)
         old = old.join(touched, [*KEYS, "month"], "left_semi")
@@ -95,11 +100,11 @@ class CleanState:
         versioned.write_version(merged, self.root, batch_id, partition_by=["month"])
         return touched
 
-    def tiers_at(self, touched: DataFrame, batch_id: int) -> DataFrame:
-        """Tiers of the touched keys, after batch ``batch_id``."""
-        tiers = versioned.read_versions(self.spark, self.root, TIER_SCHEMA, before=batch_id + 1)
-        return versioned.newest(tiers.join(touched, [*KEYS, "month"], "left_semi"), KEYS)
+    def tiers_at(self, batch_id: int) -> DataFrame:
+        """Tiers of the keys that batch ``batch_id`` touched, after that batch: all of them are in its version."""
+        versions = versioned.read_versions(self.spark, self.root, TIER_SCHEMA)
+        return versions.where(F.col("batch_id") == batch_id).drop("batch_id")
 
-    def rows_at(self, touched: DataFrame, batch_id: int) -> DataFrame:
-        """Current clean rows of the touched keys, after batch ``batch_id``."""
-        return kept_rows(self.tiers_at(touched, batch_id))
+    def rows_at(self, batch_id: int) -> DataFrame:
+        """Clean rows of the keys that batch ``batch_id`` touched, after that batch."""
+        return kept_rows(self.tiers_at(batch_id))

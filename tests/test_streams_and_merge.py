@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from seriescast.functions.timecols import hours_between, parse_hour_text
 from seriescast.plans import ingest, streams
 from seriescast.plans.telemetry import substation_hourly
-from seriescast.schema import CHANNELS, READINGS
+from seriescast.schema import CHANNELS, CLEAN_SERIES, READINGS
+from seriescast.session import run_folder
+from seriescast.streaming.clean_state import CleanState
 
 from .conftest import assert_same_rows
 
@@ -88,3 +90,23 @@ def test_merge_empties_a_month_whose_hours_all_conflict(spark, tables, tmp_path)
     left = spark.read.parquet(table)
     assert [str(r.ds) for r in left.collect()] == [hours[1]]
     assert spark.read.parquet(quarantine).where(F.col("reason") == "conflict").count() == 2
+
+
+def test_a_batch_of_readings_is_resolved_once(spark):
+    """Upserting a batch and reading its hours back passes over the arriving rows a single time."""
+    passed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    names = [f.name for f in CLEAN_SERIES.fields]
+    hours = [dt.datetime(2024, 1, 1, h) for h in range(5)]
+    rows = [(1, 2, ds, *[float(i)] * len(CHANNELS), ds, "scada") for i, ds in enumerate(hours)]
+    arriving = spark.createDataFrame(rows, CLEAN_SERIES).mapInArrow(counted, CLEAN_SERIES)
+    state = CleanState(spark, run_folder(spark, "resolved-once"))
+    state.init()
+    state.upsert(arriving, 0)
+    assert sorted(tuple(r) for r in state.rows_at(0).select(*names).collect()) == rows
+    assert passed.value == len(rows)
