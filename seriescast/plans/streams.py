@@ -31,7 +31,7 @@ from seriescast.plans.loads import latest_forecasts_long
 from seriescast.plans.telemetry import substation_hourly
 from seriescast.schema import CLEAN_SERIES, FORECAST_MEASURES, LOAD_CHANNELS, READINGS
 from seriescast.session import run_folder, shared_dir
-from seriescast.sources.tables import TelemetryTables
+from seriescast.sources.tables import TelemetryTables, store
 from seriescast.streaming import versioned
 from seriescast.streaming.clean_state import CleanState, accepted_rows, kept_rows, resolve_tiers, with_conflicts
 from seriescast.streaming.recent_hours import resolved_hours
@@ -367,19 +367,20 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, transformers:
     """Merge raw ``batch`` rows into the clean series table at ``table`` in place; report changes.
 
     Only the month partitions the batch touches are rewritten.  The report and
-    the new partitions are checkpointed before the overwrite, so the table is
+    the new partitions are written elsewhere before the overwrite, so the table is
     never read while it is being replaced.  Rerunning the same batch leaves the
     table as it is.
     """
     shared_dir(spark)
-    staged = prepare_readings(batch, transformers, sensor_channels).withColumn("reason", row_reason())
+    work = run_folder(spark, "merge-batch")
+    staged = store(prepare_readings(batch, transformers, sensor_channels).withColumn("reason", row_reason()), work, "staged")
     cols = [f.name for f in CLEAN_SERIES.fields]
     base = spark.read.schema(T.StructType([*CLEAN_SERIES.fields, T.StructField("month", T.StringType())])).parquet(table)
     incoming = accepted_rows(staged)
     touched = incoming.select(KEY, "ds").distinct().withColumn("month", month_key("ds"))
     months = touched.select("month").distinct()
     old = base.join(touched, [KEY, "ds", "month"], "left_semi").select(*cols)
-    tiers = resolve_tiers(old.unionByName(incoming))
+    tiers = store(resolve_tiers(old.unionByName(incoming)), work, "tiers")
     new = kept_rows(tiers)
     rejected = with_conflicts(staged, tiers).where(F.col("reason").isNotNull())
     rejected.select(*READINGS.fieldNames(), "reason").write.mode("overwrite").parquet(f"{quarantine}/batch={batch_name}")
@@ -406,7 +407,7 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, transformers:
     ).checkpoint()
 
     kept_old = base.join(months, "month", "left_semi").join(touched, [KEY, "ds", "month"], "left_anti").select(*cols)
-    rewritten = kept_old.unionByName(new).withColumn("month", month_key("ds")).checkpoint()
+    rewritten = store(kept_old.unionByName(new).withColumn("month", month_key("ds")), work, "months")
     # The overwrite leaves months alone for which it has no row; those that lost every row are written empty.
     had = base.select("month").distinct().join(months, "month", "left_semi")
     emptied = had.join(rewritten.select("month"), "month", "left_anti").collect()  # calendar months, a few at most

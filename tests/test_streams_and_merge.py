@@ -92,21 +92,40 @@ def test_merge_empties_a_month_whose_hours_all_conflict(spark, tables, tmp_path)
     assert spark.read.parquet(quarantine).where(F.col("reason") == "conflict").count() == 2
 
 
-def test_a_batch_of_readings_is_resolved_once(spark):
-    """Upserting a batch and reading its hours back passes over the arriving rows a single time."""
-    passed = spark.sparkContext.accumulator(0)
+def _counted(rows):
+    """The same rows, and the number of times that any of them was passed on."""
+    passed = rows.sparkSession.sparkContext.accumulator(0)
 
-    def counted(batches):
+    def count(batches):
         for batch in batches:
             passed.add(batch.num_rows)
             yield batch
 
+    return rows.mapInArrow(count, rows.schema), passed
+
+
+def test_a_batch_of_readings_is_resolved_once(spark):
+    """Upserting a batch and reading its hours back passes over the arriving rows a single time."""
     names = [f.name for f in CLEAN_SERIES.fields]
     hours = [dt.datetime(2024, 1, 1, h) for h in range(5)]
     rows = [(1, 2, ds, *[float(i)] * len(CHANNELS), ds, "scada") for i, ds in enumerate(hours)]
-    arriving = spark.createDataFrame(rows, CLEAN_SERIES).mapInArrow(counted, CLEAN_SERIES)
+    arriving, passed = _counted(spark.createDataFrame(rows, CLEAN_SERIES))
     state = CleanState(spark, run_folder(spark, "resolved-once"))
     state.init()
     state.upsert(arriving, 0)
     assert sorted(tuple(r) for r in state.rows_at(0).select(*names).collect()) == rows
     assert passed.value == len(rows)
+
+
+def test_a_merge_reads_its_batch_once(spark, tables, tmp_path):
+    registers = [spark.read.parquet(f"{tables}/{name}.parquet") for name in ("transformers", "sensor_channels")]
+    known = registers[0].first()["transformer_id"]
+    kind = spark.read.schema(READINGS).parquet(f"{tables}/readings.parquet").schema
+    table = str(tmp_path / "clean")
+    hour, received = "2024-01-02 03:00:00", [dt.datetime(2024, 1, 5), dt.datetime(2024, 3, 5)]
+    before, after = (spark.createDataFrame([_reading(known, hour, v, at)], kind) for v, at in zip((5.0, 6.0), received))
+    ingest.write_clean_series(ingest.clean_series(before, *registers), table)
+    batch, passed = _counted(after)
+    report = streams.merge_batch(spark, table, batch, *registers, str(tmp_path / "quarantine"), "one").collect()
+    assert [tuple(r) for r in report] == [(known, 0, 1, 0, 0)]
+    assert passed.value == 1
