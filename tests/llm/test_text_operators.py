@@ -182,6 +182,33 @@ def test_common_word_pairs_are_counted_in_every_text(spark):
     assert sorted(common[common > 0].tolist()) == [60_000]
 
 
+def test_rare_word_pairs_are_counted_across_partitions(spark):
+    """Texts made up for this test: a pair that each partition has once is as common as one that a single text repeats."""
+    rows = [(i, f"same pair\nown{i} word{i}") for i in range(12)]
+    common = line_dedup.common_pairs(spark.createDataFrame(rows, "id long, text string").repartition(12, "id"))
+    assert sorted(common[common > 0].tolist()) == [12]
+
+
+def test_lines_that_share_word_pairs_by_chance_share_no_keys(spark, monkeypatch):
+    """Lines made up for this test: each has ten word pairs that one other line has too, in another order."""
+    pick = random.Random(6)
+    pairs = [f"first{i % 4000:04d} other{i % 4000:04d}" for i in range(8000)]
+    pick.shuffle(pairs)
+    rows = [(i, " ".join(pairs[10 * i : 10 * i + 10])) for i in range(800)]
+    shared = []
+    real = line_dedup.staged
+
+    def counting(frame, name):
+        out = real(frame, name)
+        if name.startswith("shared"):
+            shared.append(out.count())
+        return out
+
+    monkeypatch.setattr(line_dedup, "staged", counting)
+    assert drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("dropped_lines > 0").count() == 0
+    assert sum(shared) < 100
+
+
 def test_packing_places_every_token_once(docs, empty, texts):
     file = tokenizer("word_bpe_49k.json")
     library = Tokenizer.from_file(file)
