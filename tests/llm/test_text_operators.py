@@ -183,7 +183,7 @@ def test_common_word_pairs_are_counted_in_every_text(spark):
 
 
 def test_rare_word_pairs_are_counted_across_partitions(spark):
-    """Texts made up for this test: a pair that each partition has once is as common as one that a single text repeats."""
+    """Texts made up for this test: a pair counts in full, also where a partition has it only once."""
     rows = [(i, f"same pair\nown{i} word{i}") for i in range(12)]
     common = line_dedup.common_pairs(spark.createDataFrame(rows, "id long, text string").repartition(12, "id"))
     assert sorted(common[common > 0].tolist()) == [12]
