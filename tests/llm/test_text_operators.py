@@ -209,6 +209,27 @@ def test_lines_that_share_word_pairs_by_chance_share_no_keys(spark, monkeypatch)
     assert sum(shared) < 100
 
 
+def test_copies_of_a_line_share_no_keys(spark, monkeypatch):
+    """Lines made up for this test: each is in forty texts, apart from each other, and has one near copy at the end."""
+    pick = random.Random(8)
+    lines = [[f"w{pick.randrange(10**9)}" for _ in range(30)] for _ in range(20)]
+    rows = [(i, "\n".join(map(" ".join, lines))) for i in range(40)]
+    rows.append((40, "\n".join(" ".join([*line[:-1], "changed"]) for line in lines)))
+    shared = []
+    real = line_dedup.staged
+
+    def counting(frame, name):
+        out = real(frame, name)
+        if name == "shared-runs":
+            shared.append(out.count())
+        return out
+
+    monkeypatch.setattr(line_dedup, "staged", counting)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8, "doc_id")
+    assert {r.doc_id: r.dropped_lines for r in drop_repeated_lines(docs).collect()} == {0: 0} | dict.fromkeys(range(1, 41), 20)
+    assert 0 < sum(shared) <= 20 * 20
+
+
 def test_packing_places_every_token_once(docs, empty, texts):
     file = tokenizer("word_bpe_49k.json")
     library = Tokenizer.from_file(file)
