merge_late_readings: read only the months that a batch touches

Symptom: A merge of late readings read the whole clean table four times and worked out the touched hours anew for each step.
Evidence: On 2,460,030 readings the job read 20,282,164 rows, shuffled 778 MB and took 1379 CPU seconds a GB; its plans had 27 exchanges and 6 sort-merge joins.
Fix: Find the batch's months first and read only their partitions; write the touched hours of the table once, and count changes by comparing them with the resolved hours in one join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1021 -> 786 s, shuffle 8.31 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 2.11 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 571 -> 201 MB; at 6 GB of input CPU 4445 -> 2605 s, shuffle 50.95 -> 27.91 GB, spill 0.00 -> 0.00 GB, read 24.52 -> 12.83 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 973 -> 369 MB; with hot keys, at 1 GB of input CPU 1046 -> 852 s, shuffle 8.31 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 2.11 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 571 -> 201 MB.

@@ -366,7 +366,7 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, transformers:
                 quarantine: str, batch_name: str) -> DataFrame:
     """Merge raw ``batch`` rows into the clean series table at ``table`` in place; report changes.
 
-    Only the month partitions the batch touches are rewritten.  The report and
+    Only the month partitions the batch touches are read and rewritten.  The report and
     the new partitions are written elsewhere before the overwrite, so the table is
     never read while it is being replaced.  Rerunning the same batch leaves the
     table as it is.
@@ -375,42 +375,39 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, transformers:
     work = run_folder(spark, "merge-batch")
     staged = store(prepare_readings(batch, transformers, sensor_channels).withColumn("reason", row_reason()), work, "staged")
     cols = [f.name for f in CLEAN_SERIES.fields]
-    base = spark.read.schema(T.StructType([*CLEAN_SERIES.fields, T.StructField("month", T.StringType())])).parquet(table)
     incoming = accepted_rows(staged)
-    touched = incoming.select(KEY, "ds").distinct().withColumn("month", month_key("ds"))
-    months = touched.select("month").distinct()
-    old = base.join(touched, [KEY, "ds", "month"], "left_semi").select(*cols)
-    tiers = store(resolve_tiers(old.unionByName(incoming)), work, "tiers")
-    new = kept_rows(tiers)
+    arrived = incoming.select(KEY, "ds", month_key("ds").alias("month"))
+    months = [row["month"] for row in arrived.select("month").distinct().collect()]  # calendar months, a few at most
+    table_schema = T.StructType([*CLEAN_SERIES.fields, T.StructField("month", T.StringType())])
+    base = spark.read.schema(table_schema).parquet(table).where(F.col("month").isin(months))
+    # The touched hours as they were are few beside their months: later steps read them from here.
+    old = store(base.join(arrived, [KEY, "ds", "month"], "left_semi"), work, "old")
+    tiers = store(resolve_tiers(old.select(*cols).unionByName(incoming)), work, "tiers")
     rejected = with_conflicts(staged, tiers).where(F.col("reason").isNotNull())
     rejected.select(*READINGS.fieldNames(), "reason").write.mode("overwrite").parquet(f"{quarantine}/batch={batch_name}")
 
+    # Every touched hour has a tier; it has a row in the table if that is a single one.
     same = F.lit(True)
     for c in cols:
         same = same & F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
-    cmp = (
-        touched.alias("t")
-        .join(old.alias("o"), [KEY, "ds"], "left")
-        .join(new.alias("n"), [KEY, "ds"], "left")
-        .select(
-            F.col("t.transformer_id").alias(KEY),
-            F.col("o.feed").isNotNull().alias("_had"),
-            F.col("n.feed").isNotNull().alias("_has"),
-            same.alias("_same"),
-        )
+    hours = tiers.alias("n").join(old.alias("o"), [KEY, "ds"], "left").groupBy(KEY, "ds").agg(
+        F.max(F.col("o.feed").isNotNull()).alias("_had"),
+        ((F.count(F.lit(1)) == 1) & F.max(F.col("n.feed").isNotNull())).alias("_has"),
+        F.max(same).alias("_same"),
     )
-    report = cmp.groupBy(KEY).agg(
-        F.count(F.when(~F.col("_had") & F.col("_has"), 1)).cast("long").alias("inserted"),
-        F.count(F.when(F.col("_had") & F.col("_has") & ~F.col("_same"), 1)).cast("long").alias("updated"),
-        F.count(F.when(~(F.col("_had") & F.col("_has") & ~F.col("_same")) & ~(~F.col("_had") & F.col("_has")) & ~(F.col("_had") & ~F.col("_has")), 1)).cast("long").alias("unchanged"),
-        F.count(F.when(F.col("_had") & ~F.col("_has"), 1)).cast("long").alias("deleted"),
+    inserted, deleted = ~F.col("_had") & F.col("_has"), F.col("_had") & ~F.col("_has")
+    updated = F.col("_had") & F.col("_has") & ~F.col("_same")
+    report = hours.groupBy(KEY).agg(
+        F.count(F.when(inserted, 1)).cast("long").alias("inserted"),
+        F.count(F.when(updated, 1)).cast("long").alias("updated"),
+        F.count(F.when(~inserted & ~updated & ~deleted, 1)).cast("long").alias("unchanged"),
+        F.count(F.when(deleted, 1)).cast("long").alias("deleted"),
     ).checkpoint()
 
-    kept_old = base.join(months, "month", "left_semi").join(touched, [KEY, "ds", "month"], "left_anti").select(*cols)
-    rewritten = store(kept_old.unionByName(new).withColumn("month", month_key("ds")), work, "months")
+    kept_old = base.join(tiers, [KEY, "ds", "month"], "left_anti").select(*cols)
+    rewritten = store(kept_old.unionByName(kept_rows(tiers)).withColumn("month", month_key("ds")), work, "months")
     # The overwrite leaves months alone for which it has no row; those that lost every row are written empty.
-    had = base.select("month").distinct().join(months, "month", "left_semi")
-    emptied = had.join(rewritten.select("month"), "month", "left_anti").collect()  # calendar months, a few at most
+    emptied = old.select("month").distinct().join(rewritten.select("month").distinct(), "month", "left_anti").collect()
     (
         rewritten.repartition("month", KEY, F.dayofmonth("ds")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("month").parquet(table)

@@ -129,3 +129,34 @@ def test_a_merge_reads_its_batch_once(spark, tables, tmp_path):
     report = streams.merge_batch(spark, table, batch, *registers, str(tmp_path / "quarantine"), "one").collect()
     assert [tuple(r) for r in report] == [(known, 0, 1, 0, 0)]
     assert passed.value == 1
+
+
+def test_a_merge_reads_only_the_months_of_its_batch(spark, tables, tmp_path):
+    """A month without arriving readings isn't opened, and every kind of change is counted."""
+    registers = [spark.read.parquet(f"{tables}/{name}.parquet") for name in ("transformers", "sensor_channels")]
+    known = registers[0].first()["transformer_id"]
+    kind = spark.read.schema(READINGS).parquet(f"{tables}/readings.parquet").schema
+    early, late = dt.datetime(2024, 2, 5), dt.datetime(2024, 3, 5)
+    hours = [f"2024-01-02 0{h}:00:00" for h in range(6)]
+    base = spark.createDataFrame([_reading(known, h, 5.0, early) for h in hours[:4]], kind)
+    table, quarantine = str(tmp_path / "clean"), str(tmp_path / "quarantine")
+    ingest.write_clean_series(ingest.clean_series(base, *registers), table)
+    other = tmp_path / "clean" / "month=2023-05"
+    other.mkdir()
+    (other / "part-0.parquet").write_text("made up for this test: reading this file fails")
+    changes = [
+        _reading(known, hours[0], 5.0, early),  # what the table has
+        _reading(known, hours[1], 6.0, late),
+        _reading(known, hours[2], 6.0, late), _reading(known, hours[2], 7.0, late),  # a conflict takes the hour away
+        _reading(known, hours[4], 6.0, late), _reading(known, hours[4], 6.0, late),  # new, and sent twice
+        _reading(known, hours[5], 6.0, late), _reading(known, hours[5], 7.0, late),  # a conflict in a new hour
+        _reading(known, None, 6.0, late),
+    ]
+    report = streams.merge_batch(spark, table, spark.createDataFrame(changes, kind), *registers, quarantine, "one").collect()
+    assert [r.asDict() for r in report] == [{"transformer_id": known, "inserted": 1, "updated": 1, "unchanged": 2, "deleted": 1}]
+    left = spark.read.parquet(f"{table}/month=2024-01").select("ds", "OT").collect()
+    assert sorted((str(r.ds), r.OT) for r in left) == list(zip([hours[0], hours[1], hours[3], hours[4]], (5.0, 6.0, 5.0, 6.0)))
+
+    rejected = spark.createDataFrame([_reading(known, None, 6.0, late)], kind)
+    assert streams.merge_batch(spark, table, rejected, *registers, quarantine, "two").collect() == []
+    assert spark.read.parquet(f"{table}/month=2024-01").count() == 4
