stream_load_forecast_accuracy: match forecasts by hour, shuffle readings once

Symptom: Scoring load forecasts on a stream shuffled several times as much as it read.
Evidence: On 243,764 readings the job shuffled 67 MB and took 2202 CPU seconds a GB. Each hour was repeated for four channels and shuffled again to meet its forecasts, and a batch's rows were shuffled twice to be resolved.
Fix: Join resolved hours with their forecasts on transformer and hour, as they are partitioned already, and pick the channel afterwards; resolve a batch's rows only together with the older ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1080 -> 773 s, shuffle 7.18 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.09 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 671 -> 537 MB; at 6 GB of input CPU 4348 -> 3296 s, shuffle 43.84 -> 22.87 GB, spill 0.00 -> 0.00 GB, read 13.89 -> 13.35 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1062 -> 755 s, shuffle 7.18 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.09 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 671 -> 537 MB.

@@ -325,10 +325,13 @@ PAIR_SCHEMA = T.StructType(
 
 
 def forecast_pairs(rows: DataFrame, winners: DataFrame, measures=FORECAST_MEASURES) -> DataFrame:
-    long = rows.select(KEY, "ds", F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("actual")) for m in measures])))
-    return long.join(winners.select(KEY, "measure", "ds", "yhat", "yhat_lower", "yhat_upper"), [KEY, "measure", "ds"]).select(
-        *PAIR_SCHEMA.fieldNames()
-    )
+    """Each winning forecast beside the value measured at its hour.
+
+    Joined by hour, as ``rows`` are resolved, so an hour's row isn't repeated and dealt out anew for each channel.
+    """
+    chosen = winners.where(F.col("measure").isin(*measures)).select(KEY, "ds", "measure", "yhat", "yhat_lower", "yhat_upper")
+    actual = F.coalesce(*[F.when(F.col("measure") == m, F.col(m)) for m in measures])
+    return rows.select(KEY, "ds", *measures).join(chosen, [KEY, "ds"]).withColumn("actual", actual).select(*PAIR_SCHEMA.fieldNames())
 
 
 def accuracy_of_pairs(pairs: DataFrame) -> DataFrame:

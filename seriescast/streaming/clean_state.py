@@ -8,9 +8,9 @@ Because the tier is kept rather than only the winner, the result equals a batch
 ingest over all rows whatever the batch boundaries, including ties that
 straddle two batches.
 
-Each micro-batch resolves its own rows into tiers, reads the current tiers of
-just the hours it touches (month partitions pruned by the join), merges, and
-writes the merged tiers as a new version.
+Each micro-batch reads the current tiers of just the hours it touches (month
+partitions pruned by the join), resolves them together with its own rows, and
+writes the resulting tiers as a new version.
 """
 
 from __future__ import annotations
@@ -89,14 +89,14 @@ class CleanState:
     def upsert(self, accepted: DataFrame, batch_id: int) -> DataFrame:
         """Merge a batch's accepted rows; returns the touched keys ``(transformer_id, ds, month)``.
 
-        The batch's own tiers are written first, so its raw rows are parsed and resolved once.
+        The accepted rows are written first, so that they are parsed once; they are resolved once, with the older tiers.
         """
-        batch = store(resolve_tiers(accepted), run_folder(self.spark, "batch-tiers"), "tiers")
-        touched = batch.select(*KEYS, "month").distinct()
+        batch = store(accepted, run_folder(self.spark, "batch-rows"), "accepted")
+        touched = batch.select(*KEYS, month_key("ds").alias("month")).distinct()
         old = versioned.read_versions(self.spark, self.root, TIER_SCHEMA, before=batch_id)
         old = old.join(touched, [*KEYS, "month"], "left_semi")
         old = versioned.newest(old, KEYS)
-        merged = resolve_tiers(old.drop("month").unionByName(batch.drop("month")))
+        merged = resolve_tiers(old.drop("month").unionByName(batch))
         versioned.write_version(merged, self.root, batch_id, partition_by=["month"])
         return touched
 

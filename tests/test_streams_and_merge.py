@@ -14,7 +14,7 @@ from seriescast.plans import ingest, streams
 from seriescast.plans.telemetry import substation_hourly
 from seriescast.schema import CHANNELS, CLEAN_SERIES, READINGS
 from seriescast.session import run_folder
-from seriescast.streaming.clean_state import CleanState
+from seriescast.streaming.clean_state import TIER_SCHEMA, CleanState, kept_rows
 
 from .conftest import assert_same_rows
 
@@ -160,3 +160,27 @@ def test_a_merge_reads_only_the_months_of_its_batch(spark, tables, tmp_path):
     rejected = spark.createDataFrame([_reading(known, None, 6.0, late)], kind)
     assert streams.merge_batch(spark, table, rejected, *registers, quarantine, "two").collect() == []
     assert spark.read.parquet(f"{table}/month=2024-01").count() == 4
+
+
+def test_forecasts_meet_the_hours_as_they_are_resolved(spark):
+    """Hours are dealt out once, to be resolved and to meet their forecasts; nulls and missing partners pair as in a join."""
+    hours = [dt.datetime(2024, 1, 1, h) for h in range(4)]
+    values = [(1.0, None), (2.0, 3.0), (4.0, 5.0), (6.0, 7.0)]
+    channels = [{**dict.fromkeys(CHANNELS), "HUFL": high, "LULL": low} for high, low in values]
+    tiers = [(1, 2, ds, *[c[name] for name in CHANNELS], ds, "scada", "2024-01") for ds, c in zip(hours, channels)]
+    tiers.append((1, 2, hours[3], *[0.0] * len(CHANNELS), hours[3], "scada", "2024-01"))  # disagrees with the row before
+    issued = [(1, "HUFL", hours[0]), (1, "LULL", hours[0]), (1, "LULL", hours[1]), (1, "HUFL", hours[3]), (2, "HUFL", hours[0]), (1, None, hours[1])]
+    winners = spark.createDataFrame(
+        [(*key, 9.0, 8.0, None) for key in issued],
+        "transformer_id long, measure string, ds timestamp_ntz, yhat double, yhat_lower double, yhat_upper double",
+    )
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = streams.forecast_pairs(kept_rows(spark.createDataFrame(tiers, TIER_SCHEMA)), winners)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        got = {(r.transformer_id, r.ds, r.measure, r.actual, r.yhat, r.yhat_lower, r.yhat_upper) for r in pairs.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert got == {(1, hours[0], "HUFL", 1.0, 9.0, 8.0, None), (1, hours[0], "LULL", None, 9.0, 8.0, None), (1, hours[1], "LULL", 3.0, 9.0, 8.0, None)}
+    assert plan.count("Exchange hashpartitioning") == 2
