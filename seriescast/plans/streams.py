@@ -181,10 +181,16 @@ LAST_SCHEMA = T.StructType(
 
 
 def last_known_values(clean: DataFrame) -> DataFrame:
-    """Per transformer and channel, the latest hour with a non-null value, and that value."""
-    long = clean.select(KEY, "ds", F.inline(F.array(*[F.struct(F.lit(c).alias("channel"), F.col(c).alias("value")) for c in CHANNELS])))
-    latest = long.where(F.col("value").isNotNull()).groupBy(KEY, "channel").agg(F.max(F.struct("ds", "value")).alias("_l"))
-    return latest.select(KEY, "channel", "_l.ds", "_l.value")
+    """Per transformer and channel, the latest hour with a non-null value, and that value.
+
+    All channels are aggregated side by side: a task keeps one row per transformer and sorts nothing.
+    """
+    latest = []
+    for c in CHANNELS:
+        known = F.when(F.col(c).isNotNull(), F.col("ds"))
+        latest += [F.max(known).alias(f"{c}__ds"), F.max_by(c, known).alias(f"{c}__value")]
+    wide = clean.groupBy(KEY).agg(*latest)
+    return stack_wide(wide, [KEY], "channel", CHANNELS, {"ds": "timestamp_ntz", "value": "double"}).where(F.col("value").isNotNull())
 
 
 def stream_last_known_values(spark: SparkSession, folder: str, work: str | None = None, landing: str | None = None,

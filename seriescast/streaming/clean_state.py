@@ -15,7 +15,7 @@ writes the resulting tiers as a new version.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,10 +30,6 @@ KEYS = ["transformer_id", "ds"]
 TIER_SCHEMA = T.StructType([*CLEAN_SERIES.fields, T.StructField("month", T.StringType())])
 
 
-def _priority() -> Column:
-    return F.struct(F.col("received_at"), (-_feed_rank(F.col("feed"))).alias("pref"))
-
-
 def accepted_rows(staged: DataFrame) -> DataFrame:
     """Rows that pass the row-local checks, with validated channel values, as clean columns."""
     return staged.where(row_reason().isNull()).select(
@@ -43,12 +39,23 @@ def accepted_rows(staged: DataFrame) -> DataFrame:
 
 
 def resolve_tiers(rows: DataFrame) -> DataFrame:
-    """Best-priority rows per (transformer, hour), one per distinct channel tuple."""
-    w = Window.partitionBy(*KEYS)
-    top = rows.withColumn("_p", _priority()).withColumn("_best", F.max("_p").over(w)).where(F.col("_p") == F.col("_best"))
-    tiers = top.groupBy(*KEYS, *CHANNELS, "received_at", "feed").agg(
-        F.min("substation_id").alias("substation_id")
+    """Best-priority rows per (transformer, hour), one per distinct channel tuple.
+
+    An hour's rows are sorted best first, with equal readings side by side.  The three windows share this one sort,
+    so no task holds a table of its rows besides.
+    """
+    # Adding zero makes -0.0 a plain 0.0, so that equal readings give the same row whichever comes first.
+    rows = rows.select(*KEYS, *[(F.col(c) + F.lit(0.0)).alias(c) for c in CHANNELS], "received_at", "feed", "substation_id")
+    priority = [F.col("received_at").desc(), F.col("_feed_rank")]
+    reading = [*priority, *CHANNELS, "feed"]
+    hour = Window.partitionBy(*KEYS)
+    ranked = (
+        rows.withColumn("_feed_rank", _feed_rank(F.col("feed")))
+        .withColumn("_row", F.row_number().over(hour.orderBy(*reading, F.col("substation_id").asc_nulls_last())))
+        .withColumn("_first_equal", F.rank().over(hour.orderBy(*reading)))
+        .withColumn("_place", F.rank().over(hour.orderBy(*priority)))
     )
+    tiers = ranked.where((F.col("_place") == 1) & (F.col("_row") == F.col("_first_equal")))
     return tiers.select(*[f.name for f in CLEAN_SERIES.fields]).withColumn("month", month_key("ds"))
 
 

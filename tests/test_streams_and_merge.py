@@ -14,7 +14,7 @@ from seriescast.plans import ingest, streams
 from seriescast.plans.telemetry import substation_hourly
 from seriescast.schema import CHANNELS, CLEAN_SERIES, READINGS
 from seriescast.session import run_folder
-from seriescast.streaming.clean_state import TIER_SCHEMA, CleanState, kept_rows
+from seriescast.streaming.clean_state import TIER_SCHEMA, CleanState, kept_rows, resolve_tiers
 
 from .conftest import assert_same_rows
 
@@ -178,9 +178,44 @@ def test_forecasts_meet_the_hours_as_they_are_resolved(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         pairs = streams.forecast_pairs(kept_rows(spark.createDataFrame(tiers, TIER_SCHEMA)), winners)
-        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        plan = _plan(pairs)
         got = {(r.transformer_id, r.ds, r.measure, r.actual, r.yhat, r.yhat_lower, r.yhat_upper) for r in pairs.collect()}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert got == {(1, hours[0], "HUFL", 1.0, 9.0, 8.0, None), (1, hours[0], "LULL", None, 9.0, 8.0, None), (1, hours[1], "LULL", 3.0, 9.0, 8.0, None)}
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hours_are_resolved_in_one_sort(spark):
+    """Ties, copies, nulls and feeds of no preference; a task sorts its rows once and aggregates none."""
+    names = [f.name for f in CLEAN_SERIES.fields]
+    hours = [dt.datetime(2024, 1, 1, h) for h in range(5)]
+    early, late = dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 3)
+
+    def row(hour, value, received, feed, substation=2):
+        return (1, substation, hours[hour], *[value] * len(CHANNELS), received, feed)
+
+    best = [
+        row(0, 2.0, late, "backfill"), row(1, 1.0, early, "scada"), row(2, 1.0, early, "scada"), row(2, None, early, "scada"),
+        row(3, 0.0, early, "scada", 4), row(4, 1.0, None, "drone"), row(4, 1.0, None, None),
+    ]
+    beaten = [row(0, 1.0, early, "scada"), row(1, 5.0, early, "manual"), row(1, 5.0, None, "scada")]
+    copies = [best[0], row(3, -0.0, early, "scada", 7), row(3, 0.0, early, "scada", None), best[3], best[6]]
+    tiers = resolve_tiers(spark.createDataFrame([*copies, *beaten, *best], CLEAN_SERIES))
+    assert sorted(map(repr, (tuple(r) for r in tiers.select(*names).collect()))) == sorted(map(repr, best))
+    plan = _plan(resolve_tiers(spark.createDataFrame(best, CLEAN_SERIES)))
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
+def test_last_known_values_sort_no_rows(spark):
+    hours = [dt.datetime(2024, 1, 1, h) for h in range(3)]
+    values = [{"HUFL": 1.0, "OT": 4.0}, {"HUFL": 2.0, "OT": None}, {"HUFL": None, "OT": None}]
+    rows = [(1, 2, ds, *[v.get(c) for c in CHANNELS], ds, "scada") for ds, v in zip(hours, values)]
+    rows.append((2, 2, hours[0], *[None] * len(CHANNELS), hours[0], "scada"))
+    latest = streams.last_known_values(spark.createDataFrame(rows, CLEAN_SERIES))
+    assert sorted(tuple(r) for r in latest.collect()) == [(1, "HUFL", hours[1], 2.0), (1, "OT", hours[0], 4.0)]
+    assert "Sort" not in _plan(latest)
